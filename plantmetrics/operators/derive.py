@@ -15,6 +15,7 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantmetrics.functions import count_when, is_exactly, round_half_away, unit_scrap_rate
 from plantmetrics.functions.expressions import seconds_between
@@ -129,7 +130,7 @@ def _tidy_name(values: pd.Series) -> pd.Series:
     return values.map(tidy)
 
 
-tidy_name = F.pandas_udf(_tidy_name, "string")
+tidy_name = F.pandas_udf(_tidy_name, T.StringType())
 
 
 def operator_performance(readings: DataFrame) -> DataFrame:
