@@ -386,4 +386,94 @@ def register_dashboard_views(spark: SparkSession, folder: str, as_of=None) -> Da
     return out
 
 
+# --- streams ------------------------------------------------------------------
+# Each stream job runs its query over everything landed so far (trigger
+# "available now") with a fresh checkpoint below ``spark.checkpoint.dir`` and
+# returns the table the sink maintains.
+
+def _stream_readings(spark: SparkSession, folder: str) -> DataFrame:
+    from plantmetrics.sources import read_telemetry_stream
+    from plantmetrics.streaming.pipelines import clean_stream
+
+    use_utc(spark)
+    return clean_stream(read_telemetry_stream(spark, folder))
+
+
+def _schema_of(df: DataFrame):
+    return df.schema
+
+
+def stream_machine_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    from plantmetrics.session import run_dir
+    from plantmetrics.streaming import pipelines, sinks
+
+    base = run_dir(spark, "stream_machine_metrics")
+    query = pipelines.start_machine_metrics(_stream_readings(spark, folder), f"{base}/table",
+                                            f"{base}/checkpoint", trigger=None)
+    query.awaitTermination()
+    schema = rollup.machine_metrics(readings(spark, folder)).schema
+    return sinks.read_upserted(spark, f"{base}/table", schema, ["machine_id", "window_start"])
+
+
+def stream_factory_kpis_approx(spark: SparkSession, folder: str) -> DataFrame:
+    from plantmetrics.session import run_dir
+    from plantmetrics.streaming import pipelines, sinks
+
+    base = run_dir(spark, "stream_factory_kpis_approx")
+    query = pipelines.start_factory_kpis(_stream_readings(spark, folder), f"{base}/table", f"{base}/checkpoint",
+                                         trigger=None)
+    query.awaitTermination()
+    schema = rollup.factory_kpis(readings(spark, folder)).schema
+    return sinks.read_upserted(spark, f"{base}/table", schema, ["window_start"])
+
+
+def _stream_sequence(spark: SparkSession, folder: str, name: str, operator) -> DataFrame:
+    from plantmetrics.session import run_dir
+    from plantmetrics.streaming import pipelines, sinks
+
+    base = run_dir(spark, name)
+    query = pipelines.start_sequence(_stream_readings(spark, folder), operator, base, name, trigger=None)
+    query.awaitTermination()
+    schema = operator(readings(spark, folder)).schema
+    return sinks.read_upserted(spark, f"{base}/output", schema, RECORD_KEY)
+
+
+def stream_downtime_counters(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_sequence(spark, folder, "stream_downtime_counters", sequences.downtime_counters)
+
+
+def stream_smoothed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_sequence(spark, folder, "stream_smoothed_quality", sequences.smoothed_quality)
+
+
+def run_telemetry_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the rollup and scrap streams from one cleaned stream; returns rows per sink."""
+    from plantmetrics.session import run_dir
+    from plantmetrics.sources import read_telemetry_stream
+    from plantmetrics.streaming import pipelines, sinks
+
+    use_utc(spark)
+    base = run_dir(spark, "run_telemetry_streams")
+    started = pipelines.run_pipeline(spark, read_telemetry_stream(spark, folder), base, None, None)
+    for query in started.values():
+        query.awaitTermination()
+    batch = readings(spark, folder)
+    metrics_schema = rollup.machine_metrics(batch).schema
+    scrap_schema = scrap.scrap_events(batch).schema
+    rejects_schema = scrap.scrap_event_rejects(batch).schema
+    tables = {
+        "machine_metrics_5min": sinks.read_upserted(spark, f"{base}/machine_metrics_5min", metrics_schema,
+                                                    ["machine_id", "window_start"]),
+        "production_scrap": sinks.read_appended(spark, f"{base}/production_scrap", scrap_schema),
+        "production_scrap_rejects": sinks.read_appended(spark, f"{base}/production_scrap_rejects",
+                                                        rejects_schema),
+    }
+    counts = [t.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(n).alias("sink"), "rows")
+              for n, t in tables.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 __all__ = ["METRICS_COLUMNS", "READING_COLUMNS"]

@@ -184,3 +184,31 @@ SELECT machine_id, max(last_maintenance) AS last_maintenance,
 FROM ({CLEAN_READINGS_SQL}) r, a
 GROUP BY machine_id
 """
+
+# The smoothed quality as a sequential fold: one recursion step per reading of each machine.
+SMOOTHED_QUALITY_SQL = f"""
+WITH RECURSIVE
+e AS (
+  SELECT kafka_partition, kafka_offset, machine_id, "timestamp", rn,
+         coalesce(state = 'RUNNING' AND alarm = false AND CAST(good_units AS BIGINT) + scrap_units > 0, false)
+           AS productive,
+         entered,
+         CASE WHEN CAST(good_units AS BIGINT) + scrap_units > 0
+              THEN least(greatest(CAST(good_units AS DOUBLE) / (CAST(good_units AS BIGINT) + scrap_units), 0), 1)
+         END AS observed
+  FROM ({_ENTRIES}) x
+),
+s AS (
+  SELECT *, CASE WHEN productive THEN 0.8 WHEN entered THEN 0.95 ELSE 1.0 END AS a,
+         CASE WHEN productive THEN 0.2 * observed ELSE 0.0 END AS b
+  FROM e
+),
+q(machine_id, rn, val) AS (
+  SELECT machine_id, rn, a * 1.0 + b FROM s WHERE rn = 1
+  UNION ALL
+  SELECT s.machine_id, s.rn, s.a * q.val + s.b FROM q JOIN s ON s.machine_id = q.machine_id AND s.rn = q.rn + 1
+)
+SELECT s.kafka_partition, s.kafka_offset, s.machine_id, s."timestamp",
+       CAST(round(TRY_CAST(q.val AS DECIMAL(28,12)), 3) AS DOUBLE) AS quality
+FROM q JOIN s ON s.machine_id = q.machine_id AND s.rn = q.rn
+"""

@@ -31,13 +31,13 @@ def read_telemetry_stream(spark: SparkSession, folder: str, max_files_per_trigge
                           name: str = "telemetry_raw") -> DataFrame:
     """Landed telemetry as a stream from a folder of Parquet files.
 
-    Files named ``<name>.parquet`` (or inside a ``<name>.parquet`` directory)
+    Files named ``<name>*.parquet`` in the folder
     are picked up in arrival order; a checkpoint remembers which files were read.
     """
     reader = spark.readStream.schema(TELEMETRY_RAW_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").load(folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").load(folder)
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "telemetry",

@@ -33,6 +33,7 @@ CASES = {
     "alert_frequency": (jobs.alert_frequency, stored_sql.ALERT_FREQUENCY_SQL),
     "downtime_counters": (jobs.downtime_counters, sequences_sql.DOWNTIME_COUNTERS_SQL),
     "production_totals": (jobs.production_totals, sequences_sql.PRODUCTION_TOTALS_SQL),
+    "smoothed_quality": (jobs.smoothed_quality, sequences_sql.SMOOTHED_QUALITY_SQL),
     "state_transitions": (jobs.state_transitions, sequences_sql.STATE_TRANSITIONS_SQL),
     "state_chain_steady_state": (jobs.state_chain_steady_state, sequences_sql.STATE_CHAIN_STEADY_STATE_SQL),
     "error_episodes": (jobs.error_episodes, sequences_sql.ERROR_EPISODES_SQL),
