@@ -100,29 +100,39 @@ def parse_records(raw: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("_is_object", "_empty")
 
 
+def distinct_records(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Parsed records reduced to ``columns`` (plus ``reason``), one per record key.
+
+    De-duplicating before filtering on ``reason`` also keeps the filter above the
+    parse: a filter pushed below the projection would repeat ``from_json`` for
+    every column it reads.
+    """
+    wanted = list(dict.fromkeys([*RECORD_KEY, *columns, "reason"]))
+    return parse_records(raw).select(*wanted).dropDuplicates(RECORD_KEY)
+
+
 def clean_readings(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed readings, one per distinct accepted record.
 
     ``keep`` lists extra landed columns (``kafka_ts``, ``value``, ...) to carry along.
     """
     extra = list(keep or [])
-    parsed = parse_records(raw).where(F.col("reason").isNull())
-    return parsed.select(*RECORD_KEY, *READING_COLUMNS, *extra).dropDuplicates(RECORD_KEY)
+    records = distinct_records(raw, [*READING_COLUMNS, *extra])
+    return records.where(F.col("reason").isNull()).select(*RECORD_KEY, *READING_COLUMNS, *extra)
 
 
 def rejected_messages(raw: DataFrame) -> DataFrame:
     """Every distinct record the cleaning step drops, with the reason and the decoded text."""
-    parsed = parse_records(raw).where(F.col("reason").isNotNull())
-    return (parsed.select(*RECORD_KEY, "kafka_ts", "mqtt_topic", "reason", F.col("text").alias("raw_text"))
-            .dropDuplicates(RECORD_KEY))
+    records = distinct_records(raw, ["kafka_ts", "mqtt_topic", "text"])
+    return records.where(F.col("reason").isNotNull()).select(
+        *RECORD_KEY, "kafka_ts", "mqtt_topic", "reason", F.col("text").alias("raw_text"))
 
 
 def ingest_audit(raw: DataFrame) -> DataFrame:
     """One row: received, accepted and rejected records, success rate, latest event and arrival."""
     from plantmetrics.functions import round_half_away
 
-    records = parse_records(raw).select(*RECORD_KEY, "kafka_ts", "timestamp", "reason") \
-        .dropDuplicates(RECORD_KEY)
+    records = distinct_records(raw, ["kafka_ts", "timestamp"])
     accepted = F.col("reason").isNull()
     agg = records.agg(
         F.count(F.lit(1)).alias("received"),
@@ -177,8 +187,8 @@ def enrich_envelope(raw: DataFrame, bridge_id: str = "mqtt-kafka-bridge-01") ->
     JSON type and value; the three envelope fields replace same-named ones.
     """
     envelope_names = ["mqtt_topic", "bridge_timestamp", "bridge_id"]
-    parsed = parse_records(raw).where(F.col("reason").isNull() | (F.col("reason") == REJECT_MISSING_KEY))
-    records = parsed.select(*RECORD_KEY, "kafka_ts", "mqtt_topic", "text").dropDuplicates(RECORD_KEY)
+    records = distinct_records(raw, ["kafka_ts", "mqtt_topic", "text"]).where(
+        F.col("reason").isNull() | (F.col("reason") == REJECT_MISSING_KEY))
     body = F.from_json(F.col("text"), "map<string,variant>")
     kept = F.map_filter(body, lambda k, v: ~k.isin(*envelope_names))
     stamp = F.date_format(F.col("kafka_ts"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
