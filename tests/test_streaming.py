@@ -40,8 +40,9 @@ def landed_in_parts(sf001):
     return folder
 
 
-def _readings_stream(spark, folder):
-    return pipelines.clean_stream(read_telemetry_stream(spark, folder, max_files_per_trigger=1))
+def _readings_stream(spark, folder, event_watermark=None):
+    return pipelines.clean_stream(read_telemetry_stream(spark, folder, max_files_per_trigger=1),
+                                  event_watermark=event_watermark)
 
 
 def test_stream_metrics_equal_batch_over_batches(spark, sf001, landed_in_parts):
@@ -96,3 +97,41 @@ def test_pipeline_runs_both_queries(spark, sf001):
     out = {r["sink"]: r["rows"] for r in jobs.run_telemetry_streams(spark, sf001).collect()}
     assert out["machine_metrics_5min"] == jobs.machine_metrics_5min(spark, sf001).count()
     assert out["production_scrap"] == jobs.scrap_events(spark, sf001).count()
+
+
+def _one_row_files(event_minutes):
+    """Made-up landed records, one file per record, in the given arrival order."""
+    import datetime as dt
+    import json
+
+    import pyarrow as pa
+
+    folder = tempfile.mkdtemp(prefix="late-")
+    for i, minute in enumerate(event_minutes):
+        payload = json.dumps({"timestamp": f"2026-03-02T00:{minute:02d}:00", "machine_id": "MACHINE_00001",
+                              "state": "RUNNING", "temperature": 50.0})
+        table = pa.table({
+            "kafka_partition": pa.array([0], pa.int32()),
+            "kafka_offset": pa.array([i], pa.int64()),
+            "kafka_ts": pa.array([dt.datetime(2026, 3, 2, 1, i)], pa.timestamp("us", tz="UTC")),
+            "mqtt_topic": pa.array(["factory/machines/MACHINE_00001/telemetry"]),
+            "value": pa.array([payload.encode("utf-8")], pa.binary()),
+        })
+        pq.write_table(table, os.path.join(folder, f"telemetry_raw-{i:03d}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("watermark,expected", [(None, 2), ("2 minutes", 1)])
+def test_late_rows_by_mode(spark, sf001, watermark, expected):
+    import datetime as dt
+
+    folder = _one_row_files([1, 20, 21, 2])
+    base = tempfile.mkdtemp(prefix="late-run-")
+    q = pipelines.start_machine_metrics(_readings_stream(spark, folder, watermark), f"{base}/t", f"{base}/c",
+                                        trigger=None)
+    q.awaitTermination()
+    schema = rollup.machine_metrics(jobs.readings(spark, sf001)).schema
+    table = {r["window_start"]: r["total_readings"]
+             for r in sinks.read_upserted(spark, f"{base}/t", schema, ["machine_id", "window_start"]).collect()}
+    assert table[dt.datetime(2026, 3, 2, 0, 0)] == expected
+    assert table[dt.datetime(2026, 3, 2, 0, 20)] == 2
