@@ -176,6 +176,14 @@ def shift_summary(readings: DataFrame) -> DataFrame:
     )
 
 
+def rebucket(df: DataFrame, time_col: str, unit: str, keys: list[str], aggs: list) -> DataFrame:
+    """Re-aggregate rows by ``unit`` ("hour", "minute", "day") of ``time_col`` and ``keys``.
+
+    Means over already-aggregated rows are unweighted, as the dashboards compute them.
+    """
+    return df.groupBy(F.date_trunc(unit, time_col).alias(unit), *keys).agg(*aggs)
+
+
 def hourly_machine_rollup(metrics: DataFrame) -> DataFrame:
     """Re-aggregate compacted five-minute windows into hourly rows per machine (unweighted means)."""
     sums = ["alarm_count", "total_readings", "running_seconds", "idle_seconds",
