@@ -427,23 +427,25 @@ def stream_factory_kpis_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_upserted(spark, f"{base}/table", schema, ["window_start"])
 
 
-def _stream_sequence(spark: SparkSession, folder: str, name: str, operator) -> DataFrame:
+def _stream_sequence(spark: SparkSession, folder: str, name: str, kind: str, operator) -> DataFrame:
     from plantmetrics.session import run_dir
     from plantmetrics.streaming import pipelines, sinks
 
     base = run_dir(spark, name)
-    query = pipelines.start_sequence(_stream_readings(spark, folder), operator, base, name, trigger=None)
+    query = pipelines.start_sequence(_stream_readings(spark, folder), kind, base, name, trigger=None)
     query.awaitTermination()
     schema = operator(readings(spark, folder)).schema
     return sinks.read_upserted(spark, f"{base}/output", schema, RECORD_KEY)
 
 
 def stream_downtime_counters(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_sequence(spark, folder, "stream_downtime_counters", sequences.downtime_counters)
+    return _stream_sequence(spark, folder, "stream_downtime_counters", "downtime_counters",
+                            sequences.downtime_counters)
 
 
 def stream_smoothed_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_sequence(spark, folder, "stream_smoothed_quality", sequences.smoothed_quality)
+    return _stream_sequence(spark, folder, "stream_smoothed_quality", "smoothed_quality",
+                            sequences.smoothed_quality)
 
 
 def run_telemetry_streams(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,10 +50,14 @@ def to_timestamp_text(c: Column) -> Column:
 
 
 def to_int_text(c: Column) -> Column:
-    """Integer text, fraction truncated; exponents, other text and values beyond 32 bits give NULL."""
+    """Integer text, fraction truncated; exponents, other text and values beyond 32 bits give NULL.
+
+    Plain integers take the direct cast; only text that fails it is matched
+    against the pattern with a fraction.
+    """
     t = _trimmed(c)
     whole = F.regexp_extract(t, _INT_TEXT, 1)
-    return F.when(t.rlike(_INT_TEXT), whole.try_cast("int"))
+    return F.coalesce(t.try_cast("int"), F.when(t.rlike(_INT_TEXT), whole.try_cast("int")))
 
 
 def to_double_text(c: Column) -> Column:

@@ -28,11 +28,13 @@ def with_bucket(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                   time_col: str = "timestamp", bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  out: str = "prev") -> DataFrame:
+                  out: str = "prev", initial: DataFrame | None = None) -> DataFrame:
     """Adds ``out``, a struct of ``values`` from the previous row of the same key in ``order``.
 
     ``out`` is NULL for a key's first row; a NULL field inside it is a NULL value.
     ``order`` must begin with ``time_col`` so buckets follow the order.
+    ``initial`` (keys and an ``out`` struct) gives the row before ``df``'s first
+    row of a key, when ``df`` continues an earlier scan.
     """
     b = with_bucket(df, time_col, bucket_seconds)
     local_w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
@@ -42,6 +44,10 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
             .agg(F.max_by(packed, F.struct(*[F.col(o) for o in order])).alias("_last")))
     bucket_w = Window.partitionBy(*keys).orderBy(BUCKET)
     carried = last.select(*keys, BUCKET, F.lag("_last").over(bucket_w).alias("_prev_bucket"))
+    if initial is not None:
+        start = initial.select(*keys, F.col(out).alias("_prev_start"))
+        carried = carried.join(start, on=keys, how="left").select(
+            *keys, BUCKET, F.coalesce(F.col("_prev_bucket"), F.col("_prev_start")).alias("_prev_bucket"))
     joined = local.join(carried, on=[*keys, BUCKET], how="left")
     return (joined.withColumn(out, F.coalesce(F.col("_prev_local"), F.col("_prev_bucket")))
             .drop("_prev_local", "_prev_bucket"))
@@ -49,12 +55,13 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
 
 def running_totals(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Column] | None = None,
                    maxes: dict[str, Column] | None = None, time_col: str = "timestamp",
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS, initial: DataFrame | None = None) -> DataFrame:
     """Adds inclusive running sums and maxima per key in ``order``.
 
     ``sums`` and ``maxes`` map output names to expressions; a NULL expression
     value is skipped, and a running value over only NULLs is NULL for maxima and
-    0 for sums.
+    0 for sums. ``initial`` (keys and columns named like the outputs) holds the
+    totals before ``df``'s first row of a key, when ``df`` continues a scan.
     """
     sums = dict(sums or {})
     maxes = dict(maxes or {})
@@ -79,6 +86,14 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], sums: dict[
         *[F.sum(f"_st_{n}").over(prior_w).alias(f"_sp_{n}") for n in sums],
         *[F.max(f"_mt_{n}").over(prior_w).alias(f"_mp_{n}") for n in maxes],
     )
+    if initial is not None:
+        start = initial.select(*keys, *[F.col(n).alias(f"_i_{n}") for n in [*sums, *maxes]])
+        carried = carried.join(start, on=keys, how="left").select(
+            *keys, BUCKET,
+            *[(F.coalesce(F.col(f"_sp_{n}"), F.lit(0)) + F.coalesce(F.col(f"_i_{n}"), F.lit(0))).alias(f"_sp_{n}")
+              for n in sums],
+            *[F.greatest(F.col(f"_mp_{n}"), F.col(f"_i_{n}")).alias(f"_mp_{n}") for n in maxes],
+        )
     joined = local.join(carried, on=[*keys, BUCKET], how="left")
     outs = [(F.coalesce(F.col(f"_sp_{n}"), F.lit(0)) + F.coalesce(F.col(f"_sl_{n}"), F.lit(0))).alias(n)
             for n in sums]

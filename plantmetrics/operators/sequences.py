@@ -37,27 +37,40 @@ def _entered(flag: Column, prev_flag: Column) -> Column:
 
 
 def with_error_entries(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                       extra_prev: list[str] | None = None) -> DataFrame:
-    """Adds ``prev`` (the previous reading's state and time), ``is_error`` and ``entered_error``."""
+                       extra_prev: list[str] | None = None, initial: DataFrame | None = None) -> DataFrame:
+    """Adds ``prev`` (the previous reading's state and time), ``is_error`` and ``entered_error``.
+
+    ``initial`` (machine_id, ``prev``) gives each machine's reading before ``readings`` begin.
+    """
     values = ["state", "timestamp", *(extra_prev or [])]
-    prev = with_previous(readings, KEY, READING_ORDER, values, bucket_seconds=bucket_seconds)
+    prev = with_previous(readings, KEY, READING_ORDER, values, bucket_seconds=bucket_seconds, initial=initial)
     is_error = is_exactly("state", "ERROR")
     prev_error = F.col("prev.state") == F.lit("ERROR")
     return prev.withColumn("is_error", is_error).withColumn("entered_error", _entered(is_error, prev_error))
 
 
-def downtime_counters(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Running count of ERROR readings and of entries into ERROR, and the latest entry time."""
-    staged = with_error_entries(readings, bucket_seconds)
+def downtime_counters(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                      initial: DataFrame | None = None, keep_state: bool = False) -> DataFrame:
+    """Running count of ERROR readings and of entries into ERROR, and the latest entry time.
+
+    ``initial`` (machine_id, ``prev`` struct of state and timestamp, error_readings,
+    error_entries, last_entry_time) continues the counters of readings scanned
+    before; ``keep_state`` also returns the reading's ``state`` and bucket, which
+    a continuation needs.
+    """
+    prev_init = initial.select("machine_id", "prev") if initial is not None else None
+    staged = with_error_entries(readings, bucket_seconds, initial=prev_init)
     totals = running_totals(
         staged, KEY, READING_ORDER,
         sums={"error_readings": F.col("is_error").cast("bigint"),
               "error_entries": F.col("entered_error").cast("bigint")},
         maxes={"last_entry_time": F.when(F.col("entered_error"), F.col("timestamp"))},
+        initial=initial.drop("prev") if initial is not None else None,
     )
+    extra = ["state", BUCKET] if keep_state else []
     return totals.select(*RECORD_KEY, "machine_id", "timestamp",
                          F.col("error_readings").cast("bigint"), F.col("error_entries").cast("bigint"),
-                         "last_entry_time")
+                         "last_entry_time", *extra)
 
 
 def production_totals(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -104,6 +117,7 @@ def _compose_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
         "kafka_offset": pdf["kafka_offset"].to_numpy(),
         "machine_id": pdf["machine_id"].to_numpy(),
         "timestamp": pdf["timestamp"].to_numpy(),
+        "state": pdf["state"].to_numpy(),
         BUCKET: pdf[BUCKET].to_numpy(),
         "_A": big_a,
         "_B": big_b,
@@ -114,7 +128,8 @@ def _start_values(initial: float):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         """Per machine: the quality at the start of each bucket, from the buckets before it."""
         pdf = pdf.sort_values(BUCKET)
-        q = float(initial)
+        first = pdf["_q_init"].iloc[0] if "_q_init" in pdf.columns else None
+        q = float(initial) if first is None or pd.isna(first) else float(first)
         starts = []
         for a, b in zip(pdf["_A"].to_numpy(), pdf["_B"].to_numpy()):
             starts.append(q)
@@ -125,27 +140,38 @@ def _start_values(initial: float):
 
 
 def smoothed_quality(readings: DataFrame, initial: float = 1.0,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, start: DataFrame | None = None,
+                     keep_state: bool = False) -> DataFrame:
     """Exponentially smoothed quality per machine after each reading, rounded to 3 places.
 
     Each step is affine, and affine maps compose, so the fold is a parallel
     scan: each machine-bucket composes its steps in one pandas group (bounded
     by the bucket width), a per-machine fold over bucket summaries gives each
     bucket's starting value, and a join applies it. Only the output is rounded.
+
+    ``start`` (machine_id, ``prev`` struct of state and timestamp, ``q``) continues
+    machines whose earlier readings were folded before; ``keep_state`` also
+    returns the unrounded ``q``, the ``state`` and the bucket of each reading.
     """
-    staged = quality_steps(with_error_entries(readings, bucket_seconds))
-    steps = staged.select(*RECORD_KEY, "machine_id", "timestamp", BUCKET, "_a", "_b")
+    prev_init = start.select("machine_id", "prev") if start is not None else None
+    staged = quality_steps(with_error_entries(readings, bucket_seconds, initial=prev_init))
+    steps = staged.select(*RECORD_KEY, "machine_id", "timestamp", "state", BUCKET, "_a", "_b")
     local_schema = ("kafka_partition int, kafka_offset bigint, machine_id string, timestamp timestamp, "
-                    f"{BUCKET} bigint, _A double, _B double")
+                    f"state string, {BUCKET} bigint, _A double, _B double")
     local = steps.groupBy("machine_id", BUCKET).applyInPandas(_compose_bucket, local_schema)
     last = local.groupBy("machine_id", BUCKET).agg(
         F.max_by(F.struct("_A", "_B"), F.struct("timestamp", "kafka_partition", "kafka_offset")).alias("_c"))
     summary = last.select("machine_id", BUCKET, F.col("_c._A").alias("_A"), F.col("_c._B").alias("_B"))
+    if start is not None:
+        summary = summary.join(start.select("machine_id", F.col("q").alias("_q_init")), "machine_id", "left")
+    else:
+        summary = summary.withColumn("_q_init", F.lit(None).cast("double"))
     starts = summary.groupBy("machine_id").applyInPandas(
         _start_values(initial), f"machine_id string, {BUCKET} bigint, _q0 double")
     joined = local.join(starts, on=["machine_id", BUCKET], how="inner")
     q = F.col("_A") * F.col("_q0") + F.col("_B")
-    return joined.select(*RECORD_KEY, "machine_id", "timestamp", round_half_away(q, 3).alias("quality"))
+    extra = [q.alias("q"), "state", BUCKET] if keep_state else []
+    return joined.select(*RECORD_KEY, "machine_id", "timestamp", round_half_away(q, 3).alias("quality"), *extra)
 
 
 def state_transitions(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

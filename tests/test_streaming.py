@@ -75,9 +75,8 @@ def test_replayed_batch_adds_nothing(spark, sf001):
 
 @pytest.mark.parametrize("name", ["downtime_counters", "smoothed_quality"])
 def test_stream_sequences_equal_batch_with_late_rows(spark, sf001, landed_in_parts, name):
-    operator = getattr(sequences, name)
     base = tempfile.mkdtemp(prefix=f"stream-{name}-")
-    q = pipelines.start_sequence(_readings_stream(spark, landed_in_parts), operator, base, name, trigger=None)
+    q = pipelines.start_sequence(_readings_stream(spark, landed_in_parts), name, base, name, trigger=None)
     q.awaitTermination()
     assert len(q.recentProgress) >= 4
     batch = getattr(jobs, name)(spark, sf001)
