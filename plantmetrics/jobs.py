@@ -31,6 +31,21 @@ def readings(spark: SparkSession, folder: str, keep: list[str] | None = None) ->
     return ingest.clean_readings(_raw(spark, folder), keep)
 
 
+def stored_readings(spark: SparkSession, folder: str, name: str = "readings") -> DataFrame:
+    """Clean readings written once to a table below ``spark.checkpoint.dir``, read back.
+
+    The per-machine scans read their input more than once (rows, then bucket
+    summaries); reading a written Parquet table lets each pass read only its
+    columns instead of parsing the landed JSON again. It also cuts the lineage,
+    so a lost executor re-reads the table rather than re-parsing.
+    """
+    from plantmetrics.session import run_dir
+
+    path = f"{run_dir(spark, name)}/readings"
+    readings(spark, folder).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, folder, name)
@@ -104,7 +119,8 @@ def factory_kpis_5min(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_machine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return rollup.daily_machine_summary(sequences.with_error_entries(readings(spark, folder)))
+    return rollup.daily_machine_summary(
+        sequences.with_error_entries(stored_readings(spark, folder, "daily_machine_summary")))
 
 
 def shift_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,43 +154,44 @@ def backfill_metrics_range(spark: SparkSession, folder: str, start=None, end=Non
 # --- per-machine sequences ----------------------------------------------------
 
 def downtime_counters(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.downtime_counters(readings(spark, folder))
+    return sequences.downtime_counters(stored_readings(spark, folder, "downtime_counters"))
 
 
 def production_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.production_totals(readings(spark, folder))
+    return sequences.production_totals(stored_readings(spark, folder, "production_totals"))
 
 
 def smoothed_quality(spark: SparkSession, folder: str, initial: float = 1.0) -> DataFrame:
-    return sequences.smoothed_quality(readings(spark, folder), initial)
+    return sequences.smoothed_quality(stored_readings(spark, folder, "smoothed_quality"), initial)
 
 
 def state_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.state_transitions(readings(spark, folder))
+    return sequences.state_transitions(stored_readings(spark, folder, "state_transitions"))
 
 
 def state_chain_steady_state(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.state_chain_steady_state(readings(spark, folder))
+    return sequences.state_chain_steady_state(stored_readings(spark, folder, "state_chain_steady_state"))
 
 
 def error_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.error_episodes(readings(spark, folder))
+    return sequences.error_episodes(stored_readings(spark, folder, "error_episodes"))
 
 
 def repair_and_failure_times(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.repair_and_failure_times(sequences.error_episodes(readings(spark, folder), keep_number=True))
+    return sequences.repair_and_failure_times(
+        sequences.error_episodes(stored_readings(spark, folder, "repair_and_failure_times"), keep_number=True))
 
 
 def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.alarm_episodes(readings(spark, folder))
+    return sequences.alarm_episodes(stored_readings(spark, folder, "alarm_episodes"))
 
 
 def counter_resets(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.counter_resets(readings(spark, folder))
+    return sequences.counter_resets(stored_readings(spark, folder, "counter_resets"))
 
 
 def reporting_gaps(spark: SparkSession, folder: str, gap_seconds: float = 60.0) -> DataFrame:
-    return sequences.reporting_gaps(readings(spark, folder), gap_seconds)
+    return sequences.reporting_gaps(stored_readings(spark, folder, "reporting_gaps"), gap_seconds)
 
 
 def machine_last_seen(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

@@ -40,7 +40,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     local_w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     packed = F.struct(*[F.col(v) for v in values])
     local = b.withColumn("_prev_local", F.lag(packed).over(local_w))
-    last = (local.groupBy(*keys, BUCKET)
+    last = (b.groupBy(*keys, BUCKET)
             .agg(F.max_by(packed, F.struct(*[F.col(o) for o in order])).alias("_last")))
     bucket_w = Window.partitionBy(*keys).orderBy(BUCKET)
     carried = last.select(*keys, BUCKET, F.lag("_last").over(bucket_w).alias("_prev_bucket"))
@@ -75,7 +75,8 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], sums: dict[
         *[F.sum(f"_sv_{n}").over(local_w).alias(f"_sl_{n}") for n in sums],
         *[F.max(f"_mv_{n}").over(local_w).alias(f"_ml_{n}") for n in maxes],
     )
-    totals = local.groupBy(*keys, BUCKET).agg(
+    # Bucket totals come from the rows before the window, so Spark combines them map-side.
+    totals = staged.groupBy(*keys, BUCKET).agg(
         *[F.sum(f"_sv_{n}").alias(f"_st_{n}") for n in sums],
         *[F.max(f"_mv_{n}").alias(f"_mt_{n}") for n in maxes],
     )
@@ -112,7 +113,7 @@ def exclusive_running_max(df: DataFrame, value: str, order: list[str], time_col:
     b = with_bucket(df, time_col, bucket_seconds)
     local_w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = b.withColumn("_ml", F.max(value).over(local_w))
-    totals = local.groupBy(*keys, BUCKET).agg(F.max(value).alias("_mt"))
+    totals = b.groupBy(*keys, BUCKET).agg(F.max(value).alias("_mt"))
     prior_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*keys, BUCKET, F.max("_mt").over(prior_w).alias("_mp"))
     joined = local.join(carried, on=[*keys, BUCKET], how="left")

@@ -22,9 +22,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed telemetry records with the fixed landing schema (never inferred)."""
-    return spark.read.schema(TELEMETRY_RAW_SCHEMA).parquet(table_path(folder, "telemetry_raw"))
+def read_telemetry(spark: SparkSession, folder: str, min_partitions: int | None = None) -> DataFrame:
+    """Landed telemetry records with the fixed landing schema (never inferred).
+
+    Parsing JSON is the costly step, and a landed file with few row groups scans
+    as fewer splits than there are cores. When the scan has fewer than
+    ``min_partitions`` splits (default: the default parallelism), records are
+    hash-partitioned on their key (partition, offset) first: the parse then
+    runs on every core, and the de-duplication by that key needs no further
+    shuffle. Input that already arrives in enough splits is not moved.
+    """
+    raw = spark.read.schema(TELEMETRY_RAW_SCHEMA).parquet(table_path(folder, "telemetry_raw"))
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < wanted:
+        raw = raw.repartition(wanted, "kafka_partition", "kafka_offset")
+    return raw
 
 
 def read_telemetry_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
