@@ -16,12 +16,19 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Streaming checkpoints and written tables go below it, so they survive the
-    loss of any executor. It must be set by whoever owns the session.
+    Streaming checkpoints and intermediate tables go below it, so they survive
+    the loss of any executor. On a cluster it must be set by whoever owns the
+    session; a local-mode session without one (a single machine, as in tests)
+    gets a fresh scratch folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder shared by the cluster")
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="plantmetrics-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
