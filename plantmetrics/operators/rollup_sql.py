@@ -143,3 +143,19 @@ v AS (
 )
 SELECT machine_id, window_start, list_sort(list_distinct(violations)) AS violations FROM v WHERE len(violations) > 0
 """
+
+# Stored windows outside the backfill range plus recomputed windows inside it. The default range is the
+# six hours before the stored table's latest window_start, as in the backfill job.
+BACKFILL_METRICS_RANGE_SQL = f"""
+WITH b AS (
+  SELECT timezone('UTC', max(window_start)) - INTERVAL 6 HOURS AS start_ts, timezone('UTC', max(window_start)) AS end_ts
+  FROM metrics_5min
+)
+SELECT c.* EXCLUDE (id, created_at), 'stored' AS source
+FROM ({COMPACT_METRICS_5MIN_SQL}) c, b
+WHERE NOT (c.window_start >= b.start_ts AND c.window_start < b.end_ts)
+UNION ALL
+SELECT m.*, 'recomputed' AS source
+FROM ({MACHINE_METRICS_5MIN_SQL}) m, b
+WHERE m.window_start >= b.start_ts AND m.window_start < b.end_ts
+"""

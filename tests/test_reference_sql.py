@@ -25,6 +25,7 @@ CASES = {
     "hourly_machine_rollup": (jobs.hourly_machine_rollup, rollup_sql.HOURLY_MACHINE_ROLLUP_SQL),
     "location_hourly_oee": (jobs.location_hourly_oee, rollup_sql.LOCATION_HOURLY_OEE_SQL),
     "conform_metrics_rows": (jobs.conform_metrics_rows, rollup_sql.CONFORM_METRICS_ROWS_SQL),
+    "backfill_metrics_range": (jobs.backfill_metrics_range, rollup_sql.BACKFILL_METRICS_RANGE_SQL),
     "compact_metrics_5min": (jobs.compact_metrics_5min, stored_sql.COMPACT_METRICS_5MIN_SQL),
     "compact_factory_kpis": (jobs.compact_factory_kpis, stored_sql.COMPACT_FACTORY_KPIS_SQL),
     "dedupe_scrap_events": (jobs.dedupe_scrap_events, stored_sql.DEDUPE_SCRAP_EVENTS_SQL),
@@ -88,3 +89,14 @@ def test_matches_reference(spark, name, folder_name):
     job, sql = CASES[name]
     con = duck(folder)
     assert_same(job(spark, folder), con, sql)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_alerts_match_reference_apart_from_wording(spark, folder_name):
+    """The alert message's wording is free, so the rows are compared without it."""
+    from conftest import data_dir
+
+    folder = data_dir(folder_name)
+    alerts = jobs.machine_alerts_from_readings(spark, folder)
+    assert alerts.where("alert_message IS NULL OR alert_message = ''").count() == 0
+    assert_same(alerts.drop("alert_message"), duck(folder), derive_sql.MACHINE_ALERTS_FROM_READINGS_SQL)
