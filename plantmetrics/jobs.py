@@ -389,6 +389,18 @@ def data_freshness(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return views.data_freshness(compacted_metrics(spark, folder), _metrics_as_of(as_of, spark, folder))
 
 
+def machine_availability_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return views.machine_availability_hourly(compacted_metrics(spark, folder))
+
+
+def scrap_by_machine_reason(spark: SparkSession, folder: str) -> DataFrame:
+    return views.scrap_by_machine_reason(deduped_scrap(spark, folder))
+
+
+def alarm_rate_by_temperature_band(spark: SparkSession, folder: str) -> DataFrame:
+    return derive.alarm_rate_by_temperature_band(readings(spark, folder))
+
+
 def register_dashboard_views(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Registers the tables and views, then returns the catalogue of registered names."""
     as_of = _metrics_as_of(as_of, spark, folder)

@@ -188,6 +188,18 @@ def arrival_delay_by_hour(readings: DataFrame) -> DataFrame:
     )
 
 
+def alarm_rate_by_temperature_band(readings: DataFrame) -> DataFrame:
+    """Alarm rate per machine and dashboard temperature band (green, yellow, red; NULL temperature apart)."""
+    from plantmetrics.functions import band_higher_worse
+
+    band = band_higher_worse("temperature", 60, 80)
+    grouped = readings.groupBy("machine_id", band.alias("temperature_band")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("readings"),
+        count_when(F.col("alarm")).cast("bigint").alias("alarms"),
+    )
+    return grouped.withColumn("alarm_rate", F.col("alarms").cast("double") / F.col("readings").cast("double"))
+
+
 # Alert rules: (type, level, condition). A NULL operand never matches.
 def alert_rules() -> list[tuple[str, str, Column]]:
     t, s = F.col("temperature"), F.col("state")

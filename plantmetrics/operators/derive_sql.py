@@ -97,4 +97,14 @@ FROM ({CLEAN_READINGS_SQL}) r WHERE coalesce({cond}, false)"""
     for t, lvl, cond in _RULES
 )
 
+ALARM_RATE_BY_TEMPERATURE_BAND_SQL = f"""
+SELECT machine_id,
+       CASE WHEN temperature IS NULL THEN NULL WHEN temperature >= 80 THEN 'red'
+            WHEN temperature >= 60 THEN 'yellow' ELSE 'green' END AS temperature_band,
+       count(*) AS readings, count(*) FILTER (WHERE alarm) AS alarms,
+       CAST(count(*) FILTER (WHERE alarm) AS DOUBLE) / count(*) AS alarm_rate
+FROM ({CLEAN_READINGS_SQL}) r
+GROUP BY 1, 2
+"""
+
 __all__ = ["READINGS_WITH_ARRIVAL_SQL"]

@@ -326,6 +326,40 @@ def threshold_breach_summary(bands: DataFrame) -> DataFrame:
     )
 
 
+def machine_availability_hourly(metrics: DataFrame) -> DataFrame:
+    """Hourly availability per machine, weighted by readings rather than averaged over windows.
+
+    State counts are summed over the hour's windows first, so a window with
+    few readings does not weigh as much as a full one.
+    """
+    hourly = metrics.groupBy("machine_id", F.date_trunc("hour", "window_start").alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("windows"),
+        F.sum(F.col("total_readings").cast("bigint")).alias("readings"),
+        F.sum(F.col("running_seconds").cast("bigint")).alias("running"),
+        F.sum(F.col("idle_seconds").cast("bigint")).alias("idle"),
+        F.sum(F.col("maintenance_seconds").cast("bigint")).alias("maintenance"),
+        F.sum(F.col("error_seconds").cast("bigint")).alias("error"),
+    )
+    t = state_total("running", "idle", "maintenance", "error")
+    return hourly.select("machine_id", "hour", "windows", "readings",
+                         share_pct("running", t).alias("availability_pct"),
+                         share_pct("error", t).alias("error_pct"))
+
+
+def scrap_by_machine_reason(scrap: DataFrame) -> DataFrame:
+    """Scrap incidents and units per machine and reason, with the reason's share of the machine's units."""
+    per = scrap.groupBy("machine_id", F.col("scrap_reason").alias("reason")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("incidents"),
+        F.sum(F.col("scrap_units").cast("bigint")).alias("scrap_units"),
+    )
+    machine_totals = per.groupBy("machine_id").agg(F.sum("scrap_units").alias("_machine_units"))
+    joined = per.join(machine_totals, "machine_id")
+    share = F.when(F.col("_machine_units") != 0,
+                   F.col("scrap_units").cast("double") / F.col("_machine_units").cast("double")) \
+        .otherwise(F.lit(0.0))
+    return joined.select("machine_id", "reason", "incidents", "scrap_units", share.alias("share_of_machine"))
+
+
 def register_dashboard_views(spark: SparkSession, metrics: DataFrame, scrap: DataFrame,
                              alerts: DataFrame, kpis: DataFrame, as_of=None) -> list[str]:
     """Expose the stored tables and the six dashboard views to SQL by name.

@@ -238,4 +238,29 @@ FROM ({COMPACT_METRICS_5MIN_SQL}) m
 WHERE window_start >= {M_AS_OF} - INTERVAL 10 MINUTES
 """
 
+MACHINE_AVAILABILITY_HOURLY_SQL = f"""
+WITH h AS (
+  SELECT machine_id, date_trunc('hour', window_start) AS hour, count(*) AS windows,
+         CAST(sum(total_readings) AS BIGINT) AS readings, sum(running_seconds) AS r, sum(idle_seconds) AS i,
+         sum(maintenance_seconds) AS m, sum(error_seconds) AS e
+  FROM ({COMPACT_METRICS_5MIN_SQL}) x GROUP BY 1, 2
+)
+SELECT machine_id, hour, windows, readings,
+       {_round("CAST(r AS DOUBLE) / greatest(r + i + m + e, 1) * 100", 2)} AS availability_pct,
+       {_round("CAST(e AS DOUBLE) / greatest(r + i + m + e, 1) * 100", 2)} AS error_pct
+FROM h
+"""
+
+SCRAP_BY_MACHINE_REASON_SQL = f"""
+WITH p AS (
+  SELECT machine_id, scrap_reason AS reason, count(*) AS incidents, CAST(sum(scrap_units) AS BIGINT) AS scrap_units
+  FROM ({DEDUPE_SCRAP_EVENTS_SQL}) s GROUP BY 1, 2
+)
+SELECT machine_id, reason, incidents, scrap_units,
+       CASE WHEN sum(scrap_units) OVER (PARTITION BY machine_id) <> 0
+            THEN CAST(scrap_units AS DOUBLE) / sum(scrap_units) OVER (PARTITION BY machine_id) ELSE 0.0 END
+         AS share_of_machine
+FROM p
+"""
+
 __all__ = ["METRICS_UTC_SQL"]

@@ -77,6 +77,10 @@ CASES = {
     "recent_metrics": (jobs.recent_metrics, views_sql.RECENT_METRICS_SQL),
     "overview_chart": (jobs.overview_chart, views_sql.OVERVIEW_CHART_SQL),
     "data_freshness": (jobs.data_freshness, views_sql.DATA_FRESHNESS_SQL),
+    "machine_availability_hourly": (jobs.machine_availability_hourly, views_sql.MACHINE_AVAILABILITY_HOURLY_SQL),
+    "scrap_by_machine_reason": (jobs.scrap_by_machine_reason, views_sql.SCRAP_BY_MACHINE_REASON_SQL),
+    "alarm_rate_by_temperature_band": (jobs.alarm_rate_by_temperature_band,
+                                       derive_sql.ALARM_RATE_BY_TEMPERATURE_BAND_SQL),
 }
 
 
