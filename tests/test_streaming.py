@@ -134,3 +134,16 @@ def test_late_rows_by_mode(spark, sf001, watermark, expected):
              for r in sinks.read_upserted(spark, f"{base}/t", schema, ["machine_id", "window_start"]).collect()}
     assert table[dt.datetime(2026, 3, 2, 0, 0)] == expected
     assert table[dt.datetime(2026, 3, 2, 0, 20)] == 2
+
+
+def test_stream_ingest_counts_are_observed(spark, landed_in_parts, sf001):
+    base = tempfile.mkdtemp(prefix="audit-")
+    raw = pipelines.audited(read_telemetry_stream(spark, landed_in_parts, max_files_per_trigger=1))
+    q = pipelines.start_scrap_events(pipelines.clean_stream(raw), f"{base}/s", f"{base}/r", f"{base}/c",
+                                     trigger=None)
+    q.awaitTermination()
+    received = sum(p["observedMetrics"]["ingest_audit"]["received"] for p in q.recentProgress
+                   if "ingest_audit" in p.get("observedMetrics", {}))
+    import pyarrow.parquet as pq2
+
+    assert received == pq2.read_table(os.path.join(sf001, "telemetry_raw.parquet")).num_rows
