@@ -218,13 +218,13 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return ranked.where(F.col("_copy") == 1).select(*RECORD_KEY, *READING_COLUMNS)
 
 
-def late_readings(readings: DataFrame, delay_seconds: int = 120, bucket_seconds: int = 60) -> DataFrame:
+def late_readings(readings: DataFrame, delay_seconds: int = 120, bucket_seconds: int | str = "auto") -> DataFrame:
     """Readings that arrive behind the event-time watermark of everything that arrived before them.
 
     The watermark of a reading is the greatest event time among all readings
     strictly earlier in arrival order (kafka_ts, partition, offset), minus the
     delay. It is a global running maximum, computed as a scan over arrival-time
-    buckets so no task holds more than one bucket.
+    buckets (narrowed as the arrival rate requires) so no task holds more than one bucket.
     """
     from plantmetrics.operators.scan import exclusive_running_max
 

@@ -36,7 +36,7 @@ def _entered(flag: Column, prev_flag: Column) -> Column:
     return flag & (F.col("prev").isNull() | ~F.coalesce(prev_flag, F.lit(False)))
 
 
-def with_error_entries(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+def with_error_entries(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS,
                        extra_prev: list[str] | None = None, initial: DataFrame | None = None) -> DataFrame:
     """Adds ``prev`` (the previous reading's state and time), ``is_error`` and ``entered_error``.
 
@@ -49,7 +49,7 @@ def with_error_entries(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET
     return prev.withColumn("is_error", is_error).withColumn("entered_error", _entered(is_error, prev_error))
 
 
-def downtime_counters(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+def downtime_counters(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS,
                       initial: DataFrame | None = None, keep_state: bool = False) -> DataFrame:
     """Running count of ERROR readings and of entries into ERROR, and the latest entry time.
 
@@ -73,7 +73,7 @@ def downtime_counters(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
                          "last_entry_time", *extra)
 
 
-def production_totals(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def production_totals(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Running good and scrap totals from the per-reading increments, and the running scrap rate."""
     totals = running_totals(
         readings, KEY, READING_ORDER,
@@ -140,7 +140,7 @@ def _start_values(initial: float):
 
 
 def smoothed_quality(readings: DataFrame, initial: float = 1.0,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, start: DataFrame | None = None,
+                     bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS, start: DataFrame | None = None,
                      keep_state: bool = False) -> DataFrame:
     """Exponentially smoothed quality per machine after each reading, rounded to 3 places.
 
@@ -174,7 +174,7 @@ def smoothed_quality(readings: DataFrame, initial: float = 1.0,
     return joined.select(*RECORD_KEY, "machine_id", "timestamp", round_half_away(q, 3).alias("quality"), *extra)
 
 
-def state_transitions(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def state_transitions(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Counts and probabilities of consecutive-reading state pairs per machine (NULL is a state)."""
     pairs = with_previous(readings, KEY, READING_ORDER, ["state"], bucket_seconds=bucket_seconds) \
         .where(F.col("prev").isNotNull()) \
@@ -213,7 +213,7 @@ def _steady_state(max_steps: int, tolerance: float):
 
 
 def state_chain_steady_state(readings: DataFrame, max_steps: int = 100_000, tolerance: float = 1e-12,
-                             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                             bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Long-run share of each state implied by the fleet's observed transition chain.
 
     Transitions are counted by Spark; the chain itself has at most 16 entries,
@@ -230,7 +230,7 @@ def state_chain_steady_state(readings: DataFrame, max_steps: int = 100_000, tole
 
 
 def _episodes(staged: DataFrame, flag: str, entered: str, prev_flag: Column, extra_aggs: list[Column],
-              bucket_seconds: int) -> DataFrame:
+              bucket_seconds: int | str) -> DataFrame:
     """Maximal runs of readings where ``flag`` holds, numbered by a running count of entries."""
     numbered = running_totals(staged, KEY, READING_ORDER,
                               sums={"episode_no": F.col(entered).cast("bigint")},
@@ -249,7 +249,7 @@ def _episodes(staged: DataFrame, flag: str, entered: str, prev_flag: Column, ext
     )
 
 
-def error_episodes(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+def error_episodes(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS,
                    keep_number: bool = False) -> DataFrame:
     """Each maximal run of consecutive ERROR readings per machine, with start, end and duration."""
     staged = with_error_entries(readings, bucket_seconds)
@@ -283,7 +283,7 @@ def repair_and_failure_times(episodes: DataFrame) -> DataFrame:
     )
 
 
-def alarm_episodes(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def alarm_episodes(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Runs of consecutive alarmed readings per machine; a NULL alarm ends a run."""
     prev = with_previous(readings, KEY, READING_ORDER, ["alarm"], bucket_seconds=bucket_seconds)
     alarmed = F.coalesce(F.col("alarm"), F.lit(False))
@@ -299,7 +299,7 @@ def alarm_episodes(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     )
 
 
-def counter_resets(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def counter_resets(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Readings where a running counter is below the machine's previous reading (both non-NULL)."""
     prev = with_previous(readings, KEY, READING_ORDER, COUNTERS, bucket_seconds=bucket_seconds)
     flags = [F.when(F.coalesce(F.col(c) < F.col(f"prev.{c}"), F.lit(False)), F.lit(c)) for c in COUNTERS]
@@ -309,7 +309,7 @@ def counter_resets(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
 
 
 def reporting_gaps(readings: DataFrame, gap_seconds: float = 60.0,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive readings of a machine further apart than ``gap_seconds``."""
     prev = with_previous(readings, KEY, READING_ORDER, ["timestamp"], bucket_seconds=bucket_seconds)
     gap = seconds_between(F.col("timestamp"), F.col("prev.timestamp"))

@@ -82,7 +82,19 @@ def test_bucket_width_does_not_change_scans(golden):
     for op in (sequences.downtime_counters, sequences.production_totals, sequences.smoothed_quality):
         fine = sorted(map(tuple, op(golden, bucket_seconds=60).collect()))
         coarse = sorted(map(tuple, op(golden, bucket_seconds=86400).collect()))
-        assert fine == coarse
+        auto = sorted(map(tuple, op(golden, bucket_seconds="auto").collect()))
+        assert fine == coarse == auto
+
+
+def test_busy_keys_get_narrower_buckets(spark):
+    from plantmetrics.operators.scan import WIDTH, bucket_widths
+
+    # Made-up timestamps: machine A sends 10 rows in one hour, machine B one.
+    rows = [("A", dt.datetime(2026, 3, 2, 10, i)) for i in range(10)] + [("B", dt.datetime(2026, 3, 2, 10, 0))]
+    df = spark.createDataFrame(rows, "machine_id string, timestamp timestamp")
+    widths = {r["machine_id"]: r[WIDTH] for r in bucket_widths(df, ["machine_id"], "timestamp",
+                                                               target_rows=5).collect()}
+    assert widths["B"] == 3600 * 1_000_000 and widths["A"] == 1800 * 1_000_000
 
 
 def _raw(spark, payloads, topic="factory/machines/M/telemetry"):
