@@ -57,11 +57,16 @@ def severity_rank(level: Column | str) -> Column:
     return F.when(c == "CRITICAL", 1).when(c == "WARNING", 2).otherwise(3)
 
 
-def current_machine_status(metrics: DataFrame, as_of=None) -> DataFrame:
+def _present(df: DataFrame, ordered: bool, *order) -> DataFrame:
+    """Applies the dashboard's presentation order only when asked: a global sort costs a shuffle."""
+    return df.orderBy(*order) if ordered else df
+
+
+def current_machine_status(metrics: DataFrame, as_of=None, ordered: bool = False) -> DataFrame:
     """Windows that started in the last five minutes, with availability, error share and health."""
     t = _state_total()
     recent = trailing(metrics, "window_start", "5 MINUTES", as_of)
-    return recent.select(
+    return _present(recent.select(
         "machine_id", "avg_temperature", "max_temperature", "avg_speed", "avg_oee", "alarm_count",
         share_pct("running_seconds", t).alias("availability_pct"),
         share_pct("error_seconds", t).alias("error_pct"),
@@ -69,7 +74,7 @@ def current_machine_status(metrics: DataFrame, as_of=None) -> DataFrame:
         "defect_count", "downtime_incidents", "operator_name", "shift", "location",
         "window_start", "window_end",
         health_score("avg_oee", "scrap_rate", "error_seconds", t).alias("health_score"),
-    )
+    ), ordered, F.col("machine_id"), F.col("window_start").desc())
 
 
 def machine_health_scores(metrics: DataFrame) -> DataFrame:
@@ -83,32 +88,33 @@ def machine_health_scores(metrics: DataFrame) -> DataFrame:
     )
 
 
-def recent_alerts_summary(alerts: DataFrame, as_of=None) -> DataFrame:
+def recent_alerts_summary(alerts: DataFrame, as_of=None, ordered: bool = False) -> DataFrame:
     """Alerts of the last hour per machine and level: count, latest time, distinct types."""
     recent = trailing(alerts, "timestamp", "1 HOUR", as_of)
-    return recent.groupBy("machine_id", "alert_level").agg(
+    out = recent.groupBy("machine_id", "alert_level").agg(
         F.count(F.lit(1)).cast("bigint").alias("alert_count"),
         F.max("timestamp").alias("last_alert"),
         distinct_sorted_with_null("alert_type").alias("alert_types"),
     )
+    return _present(out, ordered, F.col("machine_id"), severity_rank("alert_level"))
 
 
-def factory_performance_trends(kpis: DataFrame, as_of=None) -> DataFrame:
+def factory_performance_trends(kpis: DataFrame, as_of=None, ordered: bool = False) -> DataFrame:
     """Hourly fleet means over the last 24 hours of the KPI table, all scopes together."""
     recent = trailing(kpis, "window_start", "24 HOURS", as_of)
-    return recent.groupBy(F.date_trunc("hour", "window_start").alias("hour")).agg(
+    return _present(recent.groupBy(F.date_trunc("hour", "window_start").alias("hour")).agg(
         F.avg("avg_temperature_all").alias("avg_temp"),
         F.avg("avg_speed_all").alias("avg_speed"),
         F.avg("avg_oee_all").alias("avg_oee"),
         F.avg("availability_percentage").alias("avg_availability"),
         F.sum(F.col("total_alarms").cast("bigint")).alias("total_alarms"),
-    )
+    ), ordered, F.col("hour"))
 
 
-def quality_metrics_summary(scrap: DataFrame, as_of=None) -> DataFrame:
+def quality_metrics_summary(scrap: DataFrame, as_of=None, ordered: bool = False) -> DataFrame:
     """Hourly scrap and quality summary per machine for the last 24 hours."""
     recent = trailing(scrap, "timestamp", "24 HOURS", as_of)
-    return recent.groupBy("machine_id", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return _present(recent.groupBy("machine_id", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.sum(F.col("scrap_units").cast("bigint")).alias("total_scrap"),
         F.sum(F.col("good_units").cast("bigint")).alias("total_good"),
         F.sum(F.col("total_produced_units").cast("bigint")).alias("total_produced"),
@@ -117,10 +123,10 @@ def quality_metrics_summary(scrap: DataFrame, as_of=None) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("scrap_incidents"),
         distinct_sorted_with_null("scrap_category").alias("scrap_categories"),
         distinct_sorted_with_null("scrap_reason").alias("scrap_reasons"),
-    )
+    ), ordered, F.col("machine_id"), F.col("hour").desc())
 
 
-def real_time_scrap_tracking(scrap: DataFrame, metrics: DataFrame, as_of=None) -> DataFrame:
+def real_time_scrap_tracking(scrap: DataFrame, metrics: DataFrame, as_of=None, ordered: bool = False) -> DataFrame:
     """Scrap events of the last hour with each machine's current operator and shift.
 
     The context is the machine's newest window over all history (one row per
@@ -131,17 +137,17 @@ def real_time_scrap_tracking(scrap: DataFrame, metrics: DataFrame, as_of=None) -
     context = latest_per_machine(metrics.select("machine_id", "window_start", "operator_name", "shift")) \
         .select("machine_id", "operator_name", "shift")
     joined = recent.join(context, on="machine_id", how="left")
-    return joined.select(
+    return _present(joined.select(
         "id", "machine_id", "job_id", "scrap_units", "scrap_reason", "scrap_category", "scrap_rate",
         "quality_score", "timestamp", "operator_name", "shift",
-    )
+    ), ordered, F.col("timestamp").desc())
 
 
-def machine_state_analysis(metrics: DataFrame, as_of=None) -> DataFrame:
+def machine_state_analysis(metrics: DataFrame, as_of=None, ordered: bool = False) -> DataFrame:
     """Share of readings in each state per machine and window over the last 24 hours."""
     t = _state_total()
     recent = trailing(metrics, "window_start", "24 HOURS", as_of)
-    return recent.select(
+    return _present(recent.select(
         "machine_id", "window_start", "running_seconds", "idle_seconds", "maintenance_seconds",
         "error_seconds",
         share_pct("running_seconds", t).alias("running_pct"),
@@ -149,7 +155,7 @@ def machine_state_analysis(metrics: DataFrame, as_of=None) -> DataFrame:
         share_pct("maintenance_seconds", t).alias("maintenance_pct"),
         share_pct("error_seconds", t).alias("error_pct"),
         "downtime_incidents", "defect_count",
-    )
+    ), ordered, F.col("machine_id"), F.col("window_start").desc())
 
 
 def series(metrics: DataFrame, measure: str, start=None, end=None, drop_nulls: bool = False) -> DataFrame:
@@ -377,12 +383,12 @@ def register_dashboard_views(spark: SparkSession, metrics: DataFrame, scrap: Dat
         "production_scrap": scrap,
         "machine_alerts": alerts,
         "factory_kpis": kpis,
-        "current_machine_status": current_machine_status(compacted, as_of),
-        "recent_alerts_summary": recent_alerts_summary(alerts, as_of),
-        "factory_performance_trends": factory_performance_trends(kpis, as_of),
-        "quality_metrics_summary": quality_metrics_summary(deduped, as_of),
-        "real_time_scrap_tracking": real_time_scrap_tracking(deduped, compacted, as_of),
-        "machine_state_analysis": machine_state_analysis(compacted, as_of),
+        "current_machine_status": current_machine_status(compacted, as_of, ordered=True),
+        "recent_alerts_summary": recent_alerts_summary(alerts, as_of, ordered=True),
+        "factory_performance_trends": factory_performance_trends(kpis, as_of, ordered=True),
+        "quality_metrics_summary": quality_metrics_summary(deduped, as_of, ordered=True),
+        "real_time_scrap_tracking": real_time_scrap_tracking(deduped, compacted, as_of, ordered=True),
+        "machine_state_analysis": machine_state_analysis(compacted, as_of, ordered=True),
     }
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)

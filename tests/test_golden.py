@@ -184,3 +184,16 @@ def test_operator_names_merge(spark):
 
     out = {r["operator"]: r["readings"] for r in derive.operator_performance(df).collect()}
     assert out == {"Zoë Ann": 2, None: 2}
+
+
+def test_alert_summary_presentation_order(spark):
+    from plantmetrics.plans import views
+
+    # Made-up alerts of one machine at three levels, one in lower case.
+    rows = [("M", "ALARM", lvl, dt.datetime(2026, 3, 2, 10, i)) for i, lvl in
+            enumerate(["INFO", "WARNING", "CRITICAL", "critical"])]
+    alerts = spark.createDataFrame(rows, "machine_id string, alert_type string, alert_level string, "
+                                         "timestamp timestamp")
+    out = views.recent_alerts_summary(alerts, dt.datetime(2026, 3, 2, 10, 30), ordered=True).collect()
+    assert [r["alert_level"] for r in out][:2] == ["CRITICAL", "WARNING"]
+    assert set(r["alert_level"] for r in out[2:]) == {"INFO", "critical"}
