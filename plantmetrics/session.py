@@ -35,3 +35,43 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a named job."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` of landed telemetry on ``cores`` cores.
+
+    Shuffle partitions start at one per ``target_partition_bytes`` of input (at
+    least two waves of tasks), and adaptive execution coalesces small ones and
+    splits skewed ones at run time, so a machine that sends a third of the
+    readings does not make one task a third of the job. Input splits stay at
+    128 MiB so the JSON parse spreads over all cores.
+    """
+    partitions = max(2 * cores, -(-int(input_bytes) // int(target_partition_bytes)))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.parquet.aggregatePushdown": "true",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def apply_conf(spark: SparkSession, conf: dict[str, str]) -> list[str]:
+    """Applies the settings a running session accepts; returns the static ones it refused."""
+    from pyspark.errors import AnalysisException
+
+    refused = []
+    for key, value in conf.items():
+        try:
+            spark.conf.set(key, value)
+        except AnalysisException:
+            refused.append(key)
+    return refused
