@@ -89,6 +89,8 @@ def route_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_envelope(spark: SparkSession, folder: str, bridge_id: str = "mqtt-kafka-bridge-01") -> DataFrame:
+    # A key repeated inside one message keeps its last value, as JSON readers do.
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return ingest.enrich_envelope(_raw(spark, folder), bridge_id)
 
 

@@ -197,3 +197,14 @@ def test_alert_summary_presentation_order(spark):
     out = views.recent_alerts_summary(alerts, dt.datetime(2026, 3, 2, 10, 30), ordered=True).collect()
     assert [r["alert_level"] for r in out][:2] == ["CRITICAL", "WARNING"]
     assert set(r["alert_level"] for r in out[2:]) == {"INFO", "critical"}
+
+
+def test_envelope_with_repeated_key(spark):
+    from plantmetrics import jobs
+
+    # A made-up message that repeats a key; the last value wins.
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    raw = _raw(spark, ['{"machine_id": "A", "machine_id": "B", "mqtt_topic": "old", "n": 1.50}'])
+    msg = json.loads(ingest.enrich_envelope(raw, "b1").collect()[0]["message"])
+    assert msg["machine_id"] == "B" and msg["mqtt_topic"] == "factory/machines/M/telemetry"
+    assert msg["n"] == 1.5 and msg["bridge_id"] == "b1" and jobs is not None
