@@ -12,7 +12,6 @@ from plantmetrics.operators.stored_sql import (
     DEDUPE_SCRAP_EVENTS_SQL,
     KPIS_UTC_SQL,
     LATEST_WINDOW_PER_MACHINE_SQL,
-    METRICS_UTC_SQL,
 )
 
 
@@ -262,5 +261,3 @@ SELECT machine_id, reason, incidents, scrap_units,
          AS share_of_machine
 FROM p
 """
-
-__all__ = ["METRICS_UTC_SQL"]
