@@ -38,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from --list, a folder and an output path")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"plantmetrics-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"plantmetrics-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     fn = registry[args.job]
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
     fn(spark, args.folder, **kwargs).write.mode("errorifexists").parquet(args.output)
