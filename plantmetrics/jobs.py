@@ -271,6 +271,11 @@ def compact_factory_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return stored.compact_factory_kpis(_table(spark, folder, "factory_kpis"))
 
 
+def alert_incidents(spark: SparkSession, folder: str, gap_seconds: float = 600.0) -> DataFrame:
+    alerts = stored.dedupe_machine_alerts(_table(spark, folder, "machine_alerts"))
+    return sequences.alert_incidents(alerts, gap_seconds)
+
+
 def alert_frequency(spark: SparkSession, folder: str) -> DataFrame:
     alerts = stored.dedupe_machine_alerts(_table(spark, folder, "machine_alerts"))
     return alerts.groupBy("machine_id", F.to_date("timestamp").alias("day"), "alert_type", "alert_level").agg(

@@ -334,3 +334,28 @@ def machine_last_seen(readings: DataFrame, as_of, stale_minutes: int = 10) -> Da
         minutes_between(at, F.col("last_seen")).alias("minutes_since"),
         (F.col("last_seen") < at - F.make_dt_interval(mins=F.lit(stale_minutes))).alias("stale"),
     )
+
+
+def alert_incidents(alerts: DataFrame, gap_seconds: float = 600.0,
+                    bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Alerts of one type on one machine merged into incidents.
+
+    Alerts are ordered by time, then id, per (machine_id, alert_type); an alert
+    more than ``gap_seconds`` after the previous one of its kind starts a new
+    incident. Incidents are numbered by a bucketed running count, so a machine
+    that alerts constantly is still spread over many tasks.
+    """
+    keys, order = ["machine_id", "alert_type"], ["timestamp", "id"]
+    prev = with_previous(alerts, keys, order, ["timestamp"], bucket_seconds=bucket_seconds)
+    starts = F.col("prev").isNull() | (seconds_between(F.col("timestamp"), F.col("prev.timestamp"))
+                                       > F.lit(float(gap_seconds)))
+    numbered = running_totals(prev, keys, order, sums={"incident_no": starts.cast("bigint")},
+                              bucket_seconds=bucket_seconds)
+    grouped = numbered.groupBy(*keys, "incident_no").agg(
+        F.min_by("alert_level", F.struct("timestamp", "id")).alias("alert_level"),
+        F.min("timestamp").alias("start_time"),
+        F.max("timestamp").alias("end_time"),
+        F.count(F.lit(1)).cast("bigint").alias("alerts"),
+    )
+    return grouped.select(*keys, "alert_level", "start_time", "end_time", "alerts",
+                          seconds_between(F.col("end_time"), F.col("start_time")).alias("duration_sec"))

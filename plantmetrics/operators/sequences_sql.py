@@ -7,6 +7,7 @@ definition that the bucketed Spark plan must reproduce.
 from __future__ import annotations
 
 from plantmetrics.operators.ingest_sql import CLEAN_READINGS_SQL
+from plantmetrics.operators.stored_sql import DEDUPE_MACHINE_ALERTS_SQL
 
 _W = 'PARTITION BY machine_id ORDER BY "timestamp", kafka_partition, kafka_offset'
 _RUN = f"{_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -212,3 +213,21 @@ SELECT s.kafka_partition, s.kafka_offset, s.machine_id, s."timestamp",
        CAST(round(TRY_CAST(q.val AS DECIMAL(28,12)), 3) AS DOUBLE) AS quality
 FROM q JOIN s ON s.machine_id = q.machine_id AND s.rn = q.rn
 """
+
+ALERT_INCIDENTS_SQL = f"""
+WITH p AS (
+  SELECT *, lag("timestamp") OVER (PARTITION BY machine_id, alert_type ORDER BY "timestamp", id) AS prev_ts
+  FROM ({DEDUPE_MACHINE_ALERTS_SQL}) a
+),
+n AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR (epoch_us("timestamp") - epoch_us(prev_ts)) / 1e6 > 600
+                     THEN 1 ELSE 0 END)
+              OVER (PARTITION BY machine_id, alert_type ORDER BY "timestamp", id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS incident_no
+  FROM p
+)
+SELECT machine_id, alert_type, first(alert_level ORDER BY "timestamp", id) AS alert_level,
+       min("timestamp") AS start_time, max("timestamp") AS end_time, count(*) AS alerts,
+       (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS duration_sec
+FROM n GROUP BY machine_id, alert_type, incident_no
+"""
