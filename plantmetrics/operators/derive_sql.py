@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the row rules and fleet reports over cleaned readings."""
+"""Cross-check SQL (DuckDB) for the row rules and fleet reports over cleaned readings."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ingest queries, over the landed table ``telemetry_raw``.
+"""Cross-check SQL (DuckDB) for the ingest queries, over the landed table ``telemetry_raw``.
 
 These statements restate what each query returns in a second engine, one
 record at a time and without any of the Spark plan's bucketing; the tests

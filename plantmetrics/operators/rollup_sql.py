@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the rollups over cleaned readings and compacted metrics."""
+"""Cross-check SQL (DuckDB) for the rollups over cleaned readings and compacted metrics."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the scrap extract and scrap analyses."""
+"""Cross-check SQL (DuckDB) for the scrap extract and scrap analyses."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the per-machine sequence queries.
+"""Cross-check SQL (DuckDB) for the per-machine sequence queries.
 
 Each statement scans a machine's whole history with one window, the direct
 definition that the bucketed Spark plan must reproduce.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the repairs of the stored tables.
+"""Cross-check SQL (DuckDB) for the repairs of the stored tables.
 
 Stored timestamps are read as instants and returned as UTC wall-clock times.
 """

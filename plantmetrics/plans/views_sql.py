@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the dashboard views and panels.
+"""Cross-check SQL (DuckDB) for the dashboard views and panels.
 
 ``as_of`` is the latest time recorded in the table a view reads, matching the
 jobs' default; a dashboard range is the two hours before it, inclusive.

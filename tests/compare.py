@@ -78,16 +78,16 @@ def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
 def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
     pdf = con.sql(sql).to_arrow_table().to_pandas()
     missing = [c for c in columns if c not in pdf.columns]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"DuckDB statement lacks columns {missing}"
     return rows_of(pdf, columns)
 
 
 def assert_same(sdf, con, sql: str, tol: float = 1e-9) -> int:
     columns, left = spark_rows(sdf)
     right = duck_rows(con, sql, columns)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs duckdb {len(right)}"
     left.sort(key=_key)
     right.sort(key=_key)
     bad = [(a, b) for a, b in zip(left, right) if not _close(a, b, tol)]
-    assert not bad, f"{len(bad)} rows differ, first: spark={bad[0][0]} reference={bad[0][1]}"
+    assert not bad, f"{len(bad)} rows differ, first: spark={bad[0][0]} duckdb={bad[0][1]}"
     return len(left)

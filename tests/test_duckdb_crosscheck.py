@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL, on the sf0.01 tables and on the odd tables."""
+"""Each query against its DuckDB cross-check statement, on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, name, folder_name):
+def test_matches_duckdb(spark, name, folder_name):
     from conftest import data_dir
 
     folder = data_dir(folder_name)
@@ -97,7 +97,7 @@ def test_matches_reference(spark, name, folder_name):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_alerts_match_reference_apart_from_wording(spark, folder_name):
+def test_alerts_match_duckdb_apart_from_wording(spark, folder_name):
     """The alert message's wording is free, so the rows are compared without it."""
     from conftest import data_dir
 
