@@ -112,6 +112,11 @@ def machine_metrics_5min(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.machine_metrics(readings(spark, folder))
 
 
+def machine_metrics_1h(spark: SparkSession, folder: str) -> DataFrame:
+    """The rollup over hourly windows straight from readings, so means weigh every reading equally."""
+    return rollup.machine_metrics(readings(spark, folder), window="1 hour")
+
+
 def machine_metrics_5min_deltas(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.machine_metrics(readings(spark, folder), deltas=True)
 

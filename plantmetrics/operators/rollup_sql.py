@@ -13,10 +13,15 @@ def _round(expr: str, places: int) -> str:
 
 _ORDER = '"timestamp", kafka_partition, kafka_offset'
 
-_WINDOW_START = "make_timestamp((epoch_us(\"timestamp\") // 300000000) * 300000000)"
+def _window_start(seconds: int) -> str:
+    us = seconds * 1_000_000
+    return f'make_timestamp((epoch_us("timestamp") // {us}) * {us})'
 
 
-def _machine_metrics(deltas: bool) -> str:
+_WINDOW_START = _window_start(300)
+
+
+def _machine_metrics(deltas: bool, seconds: int = 300) -> str:
     if deltas:
         delta = "CAST(coalesce(sum(good_units), 0) + coalesce(sum(scrap_units), 0) AS INTEGER)"
         rate = ("CASE WHEN coalesce(sum(good_units), 0) + coalesce(sum(scrap_units), 0) > 0 THEN "
@@ -30,10 +35,11 @@ def _machine_metrics(deltas: bool) -> str:
     firsts = ", ".join(f"first({c} ORDER BY {_ORDER}) AS {c}" for c in [
         "operator_name", "shift", "location", "firmware_version", "job_id", "job_progress", "target_units",
         "produced_units", "order_start_time", "elapsed_time_sec"])
+    start = _window_start(seconds)
     return f"""
 WITH r AS ({CLEAN_READINGS_SQL})
-SELECT machine_id, {_WINDOW_START} AS window_start,
-       {_WINDOW_START} + INTERVAL 5 MINUTES AS window_end,
+SELECT machine_id, {start} AS window_start,
+       {start} + INTERVAL {seconds} SECONDS AS window_end,
        avg(temperature) AS avg_temperature, max(temperature) AS max_temperature,
        min(temperature) AS min_temperature, avg(speed) AS avg_speed, max(speed) AS max_speed,
        avg(oee) AS avg_oee, min(oee) AS min_oee, {delta} AS production_delta,
@@ -51,11 +57,12 @@ SELECT machine_id, {_WINDOW_START} AS window_start,
        CAST(sum(error_count) AS BIGINT) AS defect_count,
        CAST(sum(downtime_incidents) AS BIGINT) AS downtime_incidents
 FROM r
-GROUP BY machine_id, {_WINDOW_START}
+GROUP BY machine_id, {start}
 """
 
 
 MACHINE_METRICS_5MIN_SQL = _machine_metrics(False)
+MACHINE_METRICS_1H_SQL = _machine_metrics(False, 3600)
 MACHINE_METRICS_5MIN_DELTAS_SQL = _machine_metrics(True)
 
 _AVAIL = ("count(*) FILTER (WHERE state = 'RUNNING') * 100.0 / greatest(count(*) FILTER "

@@ -19,6 +19,7 @@ CASES = {
     "arrival_delay_by_hour": (jobs.arrival_delay_by_hour, ingest_sql.ARRIVAL_DELAY_BY_HOUR_SQL),
     "machine_metrics_5min": (jobs.machine_metrics_5min, rollup_sql.MACHINE_METRICS_5MIN_SQL),
     "machine_metrics_5min_deltas": (jobs.machine_metrics_5min_deltas, rollup_sql.MACHINE_METRICS_5MIN_DELTAS_SQL),
+    "machine_metrics_1h": (jobs.machine_metrics_1h, rollup_sql.MACHINE_METRICS_1H_SQL),
     "factory_kpis_5min": (jobs.factory_kpis_5min, rollup_sql.FACTORY_KPIS_5MIN_SQL),
     "daily_machine_summary": (jobs.daily_machine_summary, rollup_sql.DAILY_MACHINE_SUMMARY_SQL),
     "shift_summary": (jobs.shift_summary, rollup_sql.SHIFT_SUMMARY_SQL),
