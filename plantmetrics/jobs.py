@@ -445,8 +445,7 @@ def stream_machine_metrics(spark: SparkSession, folder: str) -> DataFrame:
     from plantmetrics.streaming import pipelines, sinks
 
     base = run_dir(spark, "stream_machine_metrics")
-    query = pipelines.start_machine_metrics(_stream_readings(spark, folder), f"{base}/table",
-                                            f"{base}/checkpoint", trigger=None)
+    query = pipelines.start_machine_metrics_merged(_stream_readings(spark, folder), base, trigger=None)
     query.awaitTermination()
     schema = rollup.machine_metrics(readings(spark, folder)).schema
     return sinks.read_upserted(spark, f"{base}/table", schema, ["machine_id", "window_start"])
@@ -501,7 +500,7 @@ def run_telemetry_streams(spark: SparkSession, folder: str) -> DataFrame:
     scrap_schema = scrap.scrap_events(batch).schema
     rejects_schema = scrap.scrap_event_rejects(batch).schema
     tables = {
-        "machine_metrics_5min": sinks.read_upserted(spark, f"{base}/machine_metrics_5min", metrics_schema,
+        "machine_metrics_5min": sinks.read_upserted(spark, f"{base}/machine_metrics_5min/table", metrics_schema,
                                                     ["machine_id", "window_start"]),
         "production_scrap": sinks.read_appended(spark, f"{base}/production_scrap", scrap_schema),
         "production_scrap_rejects": sinks.read_appended(spark, f"{base}/production_scrap_rejects",

@@ -96,6 +96,69 @@ def machine_metrics(readings: DataFrame, window: str = "5 minutes", deltas: bool
     return grouped.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in METRICS_COLUMNS])
 
 
+# Mergeable partial state of the five-minute rollup: sums and counts instead of means, and the
+# first/last reading's context together with its order key, so partials of the same window
+# computed from different batches of readings merge into the rollup of all of them.
+_GAUGES = {"temperature": ("t", ["sum", "cnt", "max", "min"]), "speed": ("s", ["sum", "cnt", "max"]),
+           "oee": ("o", ["sum", "cnt", "min"]), "quality_score": ("q", ["sum", "cnt"])}
+_COUNTS = ["alarm_count", "running_seconds", "maintenance_seconds", "idle_seconds", "error_seconds",
+           "total_readings"]
+
+
+def metrics_partials(readings: DataFrame, window: str = "5 minutes") -> DataFrame:
+    """Per machine and window, the mergeable partial state of the rollup of ``readings``."""
+    order = _reading_order()
+    aggs = []
+    for col, (p, parts) in _GAUGES.items():
+        fns = {"sum": F.sum(col), "cnt": F.count(col), "max": F.max(col), "min": F.min(col)}
+        aggs += [fns[k].alias(f"_{p}_{k}") for k in parts]
+    aggs += [count_when(F.col("alarm")).alias("alarm_count"), *state_count_columns("state"),
+             F.count(F.lit(1)).alias("total_readings"),
+             F.min(order).alias("_first_key"), F.min_by(F.struct(*FIRST_CONTEXT), order).alias("_first"),
+             F.max(order).alias("_last_key"), F.max_by(F.struct(*LAST_TOTALS.values()), order).alias("_last"),
+             F.sum("error_count").alias("_defects"), F.sum("downtime_incidents").alias("_downtime"),
+             F.sum(F.coalesce(F.col("good_units"), F.lit(0)).cast("bigint")).alias("_good_sum"),
+             F.sum(F.coalesce(F.col("scrap_units"), F.lit(0)).cast("bigint")).alias("_scrap_sum")]
+    grouped = readings.groupBy(F.window("timestamp", window).alias("w"), "machine_id").agg(*aggs)
+    return grouped.select("machine_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          *[c for c in grouped.columns if c not in ("w", "machine_id")])
+
+
+def merge_metrics_partials(partials: DataFrame) -> DataFrame:
+    """Merge partial states of the same (machine_id, window_start) into one."""
+    aggs = [F.max("window_end").alias("window_end")]
+    for _, (p, parts) in _GAUGES.items():
+        fns = {"sum": F.sum, "cnt": F.sum, "max": F.max, "min": F.min}
+        aggs += [fns[k](f"_{p}_{k}").alias(f"_{p}_{k}") for k in parts]
+    aggs += [F.sum(c).alias(c) for c in _COUNTS]
+    aggs += [F.min("_first_key").alias("_first_key"), F.min_by("_first", "_first_key").alias("_first"),
+             F.max("_last_key").alias("_last_key"), F.max_by("_last", "_last_key").alias("_last"),
+             F.sum("_defects").alias("_defects"), F.sum("_downtime").alias("_downtime"),
+             F.sum("_good_sum").alias("_good_sum"), F.sum("_scrap_sum").alias("_scrap_sum")]
+    merged = partials.groupBy("machine_id", "window_start").agg(*aggs)
+    return merged.select(*partials.columns)
+
+
+def finish_metrics_partials(partials: DataFrame) -> DataFrame:
+    """The 33 rollup columns from merged partial states (same values as ``machine_metrics``)."""
+    def mean(p):
+        return F.when(F.col(f"_{p}_cnt") > 0, F.col(f"_{p}_sum") / F.col(f"_{p}_cnt"))
+
+    produced = F.col("_first.produced_units")
+    cols = {
+        "avg_temperature": mean("t"), "max_temperature": F.col("_t_max"), "min_temperature": F.col("_t_min"),
+        "avg_speed": mean("s"), "max_speed": F.col("_s_max"), "avg_oee": mean("o"), "min_oee": F.col("_o_min"),
+        "avg_quality_score": mean("q"), "production_delta": F.lit(0).cast("int"),
+        "good_units": F.col("_last.total_good_units"), "scrap_units": F.col("_last.total_scrap_units"),
+        "scrap_rate": F.when(produced > 0, F.col("_last.total_scrap_units").cast("double")
+                             / produced.cast("double")).otherwise(F.lit(0.0)),
+        "defect_count": F.col("_defects").cast("bigint"), "downtime_incidents": F.col("_downtime").cast("bigint"),
+    }
+    cols.update({c: F.col(c).cast("bigint") for c in _COUNTS})
+    cols.update({c: F.col(f"_first.{c}") for c in FIRST_CONTEXT})
+    return partials.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in METRICS_COLUMNS])
+
+
 def factory_kpis(readings: DataFrame, window: str = "5 minutes", scope: str = "factory_overall",
                  approx_machines: bool = False, rsd: float = 0.02) -> DataFrame:
     """Fleet-wide KPIs per event-time window, in the shape of the factory KPI table.

@@ -147,3 +147,29 @@ def test_stream_ingest_counts_are_observed(spark, landed_in_parts, sf001):
     import pyarrow.parquet as pq2
 
     assert received == pq2.read_table(os.path.join(sf001, "telemetry_raw.parquet")).num_rows
+
+
+def test_merged_stream_metrics_equal_batch_and_survive_replay(spark, sf001, landed_in_parts):
+    base = tempfile.mkdtemp(prefix="stream-merged-")
+    q = pipelines.start_machine_metrics_merged(_readings_stream(spark, landed_in_parts), base, trigger=None)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 4
+    batch = jobs.machine_metrics_5min(spark, sf001)
+    table = sinks.read_upserted(spark, f"{base}/table", batch.schema, ["machine_id", "window_start"])
+    _same(table, batch)
+    # Drop the commit marker of the last batch that read rows (this test made the checkpoint), so the
+    # restarted query runs that batch again; the table must come out the same.
+    last = max(p["batchId"] for p in q.recentProgress if p["numInputRows"] > 0)
+    checkpoint = os.path.join(base, "_checkpoints", "machine_metrics_5min")
+    for later in range(last, max(p["batchId"] for p in q.recentProgress) + 1):
+        logs = ["commits", "offsets"] if later > last else ["commits"]
+        for log in logs:
+            for name in (str(later), f".{later}.crc"):
+                path = os.path.join(checkpoint, log, name)
+                if os.path.exists(path):
+                    os.remove(path)
+    again = pipelines.start_machine_metrics_merged(_readings_stream(spark, landed_in_parts), base, trigger=None)
+    again.awaitTermination()
+    assert any(p["batchId"] == last and p["numInputRows"] > 0 for p in again.recentProgress), \
+        [(p["batchId"], p["numInputRows"]) for p in again.recentProgress] + [last]
+    _same(sinks.read_upserted(spark, f"{base}/table", batch.schema, ["machine_id", "window_start"]), batch)
