@@ -187,13 +187,15 @@ def state_transitions(readings: DataFrame, bucket_seconds: int | str = DEFAULT_B
 
 
 def _steady_state(max_steps: int, tolerance: float):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+    def solve(batches):
         import numpy as np
 
-        idx = {s: i for i, s in enumerate(STATES)}
+        idx = {st: i for i, st in enumerate(STATES)}
         counts = np.zeros((len(STATES), len(STATES)))
-        for f, t, n in zip(pdf["from_state"], pdf["to_state"], pdf["transitions"]):
-            counts[idx[f], idx[t]] += n
+        for pdf in batches:
+            for pairs in pdf["pairs"]:
+                for pair in pairs if pairs is not None else []:
+                    counts[idx[pair["from_state"]], idx[pair["to_state"]]] += pair["transitions"]
         p_matrix = np.zeros_like(counts)
         for i in range(len(STATES)):
             total = counts[i].sum()
@@ -208,7 +210,7 @@ def _steady_state(max_steps: int, tolerance: float):
             p = nxt
             if done:
                 break
-        return pd.DataFrame({"state": STATES, "probability": p})
+        yield pd.DataFrame({"state": STATES, "probability": p})
     return solve
 
 
@@ -216,17 +218,16 @@ def state_chain_steady_state(readings: DataFrame, max_steps: int = 100_000, tole
                              bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Long-run share of each state implied by the fleet's observed transition chain.
 
-    Transitions are counted by Spark; the chain itself has at most 16 entries,
-    so the power iteration runs on that fixed-size table in one small group.
+    Transitions are counted by Spark; the chain has at most 16 entries, which a
+    global aggregate gathers into one row (one row even when there are none),
+    and the power iteration runs on that fixed-size row.
     """
     pairs = with_previous(readings, KEY, READING_ORDER, ["state"], bucket_seconds=bucket_seconds) \
         .where(F.col("prev.state").isin(*STATES) & F.col("state").isin(*STATES)) \
         .groupBy(F.col("prev.state").alias("from_state"), F.col("state").alias("to_state")) \
         .agg(F.count(F.lit(1)).cast("bigint").alias("transitions"))
-    chain = pairs.unionByName(
-        readings.sparkSession.createDataFrame([("RUNNING", "RUNNING", 0)], "from_state string, to_state string, "
-                                              "transitions bigint"))
-    return chain.groupBy().applyInPandas(_steady_state(max_steps, tolerance), "state string, probability double")
+    chain = pairs.agg(F.collect_list(F.struct("from_state", "to_state", "transitions")).alias("pairs"))
+    return chain.coalesce(1).mapInPandas(_steady_state(max_steps, tolerance), "state string, probability double")
 
 
 def _episodes(staged: DataFrame, flag: str, entered: str, prev_flag: Column, extra_aggs: list[Column],
