@@ -189,6 +189,10 @@ def repair_and_failure_times(spark: SparkSession, folder: str) -> DataFrame:
         sequences.error_episodes(stored_readings(spark, folder, "repair_and_failure_times"), keep_number=True))
 
 
+def shift_handover_report(spark: SparkSession, folder: str, span_seconds: int = 3600) -> DataFrame:
+    return sequences.shift_handover_report(stored_readings(spark, folder, "shift_handover_report"), span_seconds)
+
+
 def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.alarm_episodes(stored_readings(spark, folder, "alarm_episodes"))
 

@@ -360,3 +360,54 @@ def alert_incidents(alerts: DataFrame, gap_seconds: float = 600.0,
     )
     return grouped.select(*keys, "alert_level", "start_time", "end_time", "alerts",
                           seconds_between(F.col("end_time"), F.col("start_time")).alias("duration_sec"))
+
+
+def shift_handover_report(readings: DataFrame, span_seconds: int = 3600,
+                          bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Production and alarms in the hour before and the hour after each shift handover of a machine.
+
+    A handover is a reading whose reported shift differs from the machine's
+    previous reading's (both non-NULL, exact text). Windows are [t - span, t)
+    and [t, t + span). Instead of pairing readings with handovers, each
+    handover adds three probe rows (at t - span, t and t + span) to the
+    machine's readings; the bucketed running totals give every probe the
+    machine's totals up to that instant (probes sort before readings at the
+    same time), and a window's sum is the difference of two probes' totals.
+    """
+    prev = with_previous(readings, KEY, READING_ORDER, ["shift"], bucket_seconds=bucket_seconds)
+    handovers = prev.where(F.col("shift").isNotNull() & F.col("prev.shift").isNotNull()
+                           & (F.col("shift") != F.col("prev.shift"))).select(
+        "machine_id", F.col("kafka_partition").alias("handover_partition"),
+        F.col("kafka_offset").alias("handover_offset"), F.col("timestamp").alias("handover_time"),
+        F.col("prev.shift").alias("from_shift"), F.col("shift").alias("to_shift"))
+    span = F.make_dt_interval(secs=F.lit(int(span_seconds)))
+    at = F.col("handover_time")
+    probes = handovers.select(
+        "machine_id", "handover_partition", "handover_offset",
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_which"), ts.alias("timestamp"))
+                           for i, ts in enumerate([at - span, at, at + span])])))
+    zero = F.lit(0).cast("bigint")
+    rows = readings.select(
+        "machine_id", "timestamp", F.lit(1).alias("_kind"), "kafka_partition", "kafka_offset",
+        F.lit(None).cast("int").alias("handover_partition"), F.lit(None).cast("bigint").alias("handover_offset"),
+        F.lit(None).cast("int").alias("_which"),
+        F.lit(1).cast("bigint").alias("_n"), F.coalesce(F.col("good_units").cast("bigint"), zero).alias("_good"),
+        F.coalesce(F.col("scrap_units").cast("bigint"), zero).alias("_scrap"),
+        F.when(F.col("alarm") == F.lit(True), 1).otherwise(0).cast("bigint").alias("_alarm"),
+    ).unionByName(probes.select(
+        "machine_id", "timestamp", F.lit(0).alias("_kind"), F.col("handover_partition").alias("kafka_partition"),
+        F.col("handover_offset").alias("kafka_offset"), "handover_partition", "handover_offset", "_which",
+        zero.alias("_n"), zero.alias("_good"), zero.alias("_scrap"), zero.alias("_alarm")))
+    totals = running_totals(
+        rows, KEY, ["timestamp", "_kind", "kafka_partition", "kafka_offset", "_which"],
+        sums={"n": F.col("_n"), "good": F.col("_good"), "scrap": F.col("_scrap"), "alarms": F.col("_alarm")},
+        bucket_seconds=bucket_seconds)
+    at_probe = totals.where(F.col("_kind") == 0).groupBy("machine_id", "handover_partition", "handover_offset").agg(
+        *[F.max(F.when(F.col("_which") == i, F.col(m))).alias(f"_{m}{i}")
+          for i in range(3) for m in ("n", "good", "scrap", "alarms")])
+    joined = handovers.join(at_probe, ["machine_id", "handover_partition", "handover_offset"])
+    return joined.select(
+        "machine_id", "handover_partition", "handover_offset", "handover_time", "from_shift", "to_shift",
+        *[(F.col(f"_{m}{b}") - F.col(f"_{m}{a}")).alias(f"{name}_{side}")
+          for name, m in (("readings", "n"), ("good", "good"), ("scrap", "scrap"), ("alarms", "alarms"))
+          for side, a, b in (("before", 0, 1), ("after", 1, 2))])

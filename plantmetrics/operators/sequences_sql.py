@@ -231,3 +231,34 @@ SELECT machine_id, alert_type, first(alert_level ORDER BY "timestamp", id) AS al
        (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS duration_sec
 FROM n GROUP BY machine_id, alert_type, incident_no
 """
+
+SHIFT_HANDOVER_REPORT_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}),
+o AS (
+  SELECT machine_id, kafka_partition, kafka_offset, "timestamp", shift,
+         lag(shift) OVER (PARTITION BY machine_id ORDER BY "timestamp", kafka_partition, kafka_offset) AS prev_shift,
+         row_number() OVER (PARTITION BY machine_id ORDER BY "timestamp", kafka_partition, kafka_offset) AS rn
+  FROM r
+),
+h AS (
+  SELECT machine_id, kafka_partition AS handover_partition, kafka_offset AS handover_offset,
+         "timestamp" AS handover_time, prev_shift AS from_shift, shift AS to_shift
+  FROM o WHERE rn > 1 AND shift IS NOT NULL AND prev_shift IS NOT NULL AND shift <> prev_shift
+)
+SELECT h.machine_id, h.handover_partition, h.handover_offset, h.handover_time, h.from_shift, h.to_shift,
+  count(r."timestamp") FILTER (WHERE r."timestamp" < h.handover_time) AS readings_before,
+  count(r."timestamp") FILTER (WHERE r."timestamp" >= h.handover_time) AS readings_after,
+  CAST(coalesce(sum(coalesce(r.good_units, 0)) FILTER (WHERE r."timestamp" < h.handover_time), 0) AS BIGINT)
+    AS good_before,
+  CAST(coalesce(sum(coalesce(r.good_units, 0)) FILTER (WHERE r."timestamp" >= h.handover_time), 0) AS BIGINT)
+    AS good_after,
+  CAST(coalesce(sum(coalesce(r.scrap_units, 0)) FILTER (WHERE r."timestamp" < h.handover_time), 0) AS BIGINT)
+    AS scrap_before,
+  CAST(coalesce(sum(coalesce(r.scrap_units, 0)) FILTER (WHERE r."timestamp" >= h.handover_time), 0) AS BIGINT)
+    AS scrap_after,
+  count(*) FILTER (WHERE r.alarm AND r."timestamp" < h.handover_time) AS alarms_before,
+  count(*) FILTER (WHERE r.alarm AND r."timestamp" >= h.handover_time) AS alarms_after
+FROM h LEFT JOIN r ON r.machine_id = h.machine_id
+  AND r."timestamp" >= h.handover_time - INTERVAL 1 HOUR AND r."timestamp" < h.handover_time + INTERVAL 1 HOUR
+GROUP BY ALL
+"""

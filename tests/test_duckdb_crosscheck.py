@@ -34,6 +34,7 @@ CASES = {
     "latest_window_per_machine": (jobs.latest_window_per_machine, stored_sql.LATEST_WINDOW_PER_MACHINE_SQL),
     "alert_frequency": (jobs.alert_frequency, stored_sql.ALERT_FREQUENCY_SQL),
     "alert_incidents": (jobs.alert_incidents, sequences_sql.ALERT_INCIDENTS_SQL),
+    "shift_handover_report": (jobs.shift_handover_report, sequences_sql.SHIFT_HANDOVER_REPORT_SQL),
     "downtime_counters": (jobs.downtime_counters, sequences_sql.DOWNTIME_COUNTERS_SQL),
     "production_totals": (jobs.production_totals, sequences_sql.PRODUCTION_TOTALS_SQL),
     "smoothed_quality": (jobs.smoothed_quality, sequences_sql.SMOOTHED_QUALITY_SQL),
