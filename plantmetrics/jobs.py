@@ -431,6 +431,22 @@ def register_dashboard_views(spark: SparkSession, folder: str, as_of=None) -> Da
     return out
 
 
+# --- table refresh ----------------------------------------------------------------
+
+def refresh_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the stored tables from the landed telemetry below the shared folder; rows per table."""
+    from plantmetrics.plans.refresh import refresh_tables as refresh
+    from plantmetrics.session import run_dir
+
+    written = refresh(spark, _raw(spark, folder), run_dir(spark, "refresh_tables"))
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+              .select(F.lit(name).alias("table"), "rows") for name, path in written.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 # --- streams ------------------------------------------------------------------
 # Each stream job runs its query over everything landed so far (trigger
 # "available now") with a fresh checkpoint below ``spark.checkpoint.dir`` and
