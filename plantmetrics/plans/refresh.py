@@ -9,6 +9,7 @@ written as a new snapshot that readers switch to only once it is complete.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantmetrics.operators import derive, ingest, rollup, scrap, tables
 from plantmetrics.streaming import sinks
@@ -34,9 +35,13 @@ def refresh_tables(spark: SparkSession, raw: DataFrame, out_root: str) -> dict[s
         "factory_kpis": rollup.factory_kpis(readings),
     }
     for name, frame in derived.items():
-        valid, rejected = tables.conform(frame, name)
-        written[name] = _snap(valid, f"{root}/{name}")
-        written[f"{name}_rejects"] = _snap(rejected, f"{root}/{name}_rejects")
+        # Both outputs come from one evaluation of the derived rows.
+        checked = tables.conform_checked(frame, name).persist()
+        try:
+            written[name] = _snap(checked.where(F.size("violations") == 0).drop("violations"), f"{root}/{name}")
+            written[f"{name}_rejects"] = _snap(checked.where(F.size("violations") > 0), f"{root}/{name}_rejects")
+        finally:
+            checked.unpersist()
     return written
 
 
