@@ -54,11 +54,16 @@ def with_bucket(df: DataFrame, time_col: str, bucket_seconds, keys: list[str] |
 
 
 def _attach_widths(df: DataFrame, widths: DataFrame, keys: list[str]) -> DataFrame:
-    """Joins the per-key widths; without keys there is one width, joined on a constant."""
+    """Joins the per-key widths (one row per key; adaptive execution broadcasts it when small).
+
+    Without keys the widths come from a global aggregate, which has exactly one
+    row, so that row is broadcast explicitly; a shuffle join on a constant would
+    send every row to one task.
+    """
     if keys:
         return df.join(widths, on=keys, how="left")
     one = F.lit(1).alias("_one")
-    return df.select("*", one).join(widths.select("*", one), on="_one", how="left").drop("_one")
+    return df.select("*", one).join(F.broadcast(widths.select("*", one)), on="_one", how="left").drop("_one")
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
