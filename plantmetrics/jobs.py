@@ -476,8 +476,7 @@ def stream_factory_kpis_approx(spark: SparkSession, folder: str) -> DataFrame:
     from plantmetrics.streaming import pipelines, sinks
 
     base = run_dir(spark, "stream_factory_kpis_approx")
-    query = pipelines.start_factory_kpis(_stream_readings(spark, folder), f"{base}/table", f"{base}/checkpoint",
-                                         trigger=None)
+    query = pipelines.start_factory_kpis_merged(_stream_readings(spark, folder), base, trigger=None)
     query.awaitTermination()
     schema = rollup.factory_kpis(readings(spark, folder)).schema
     return sinks.read_upserted(spark, f"{base}/table", schema, ["window_start"])

@@ -17,6 +17,7 @@ from plantmetrics.functions import (
     unit_scrap_rate,
 )
 from plantmetrics.schemas import METRICS_COLUMNS
+from plantmetrics.schemas import STATES as STATE_NAMES
 
 # Context taken from a window's first reading, and running totals from its last.
 FIRST_CONTEXT = [
@@ -159,6 +160,50 @@ def finish_metrics_partials(partials: DataFrame) -> DataFrame:
     return partials.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in METRICS_COLUMNS])
 
 
+def kpi_partials(readings: DataFrame, window: str = "5 minutes", lg_config_k: int = 12) -> DataFrame:
+    """Per fleet window, mergeable KPI state: an HLL sketch of machines, sums and counts."""
+    good = F.coalesce(F.col("good_units"), F.lit(0)).cast("bigint")
+    scrap_units = F.coalesce(F.col("scrap_units"), F.lit(0)).cast("bigint")
+    grouped = readings.groupBy(F.window("timestamp", window).alias("w")).agg(
+        F.hll_sketch_agg("machine_id", lg_config_k).alias("_machines"),
+        F.sum("temperature").alias("_t_sum"), F.count("temperature").alias("_t_cnt"),
+        F.sum("speed").alias("_s_sum"), F.count("speed").alias("_s_cnt"),
+        F.sum("oee").alias("_o_sum"), F.count("oee").alias("_o_cnt"),
+        count_when(F.col("alarm")).alias("_alarms"),
+        count_when(F.col("state") == "RUNNING").alias("_running"),
+        count_when(F.col("state").isin(*STATE_NAMES)).alias("_known"),
+        F.sum(good).alias("_good"), F.sum(scrap_units).alias("_scrap"),
+    )
+    return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          *[c for c in grouped.columns if c != "w"])
+
+
+def merge_kpi_partials(partials: DataFrame) -> DataFrame:
+    sums = ["_t_sum", "_t_cnt", "_s_sum", "_s_cnt", "_o_sum", "_o_cnt", "_alarms", "_running", "_known",
+            "_good", "_scrap"]
+    merged = partials.groupBy("window_start").agg(
+        F.max("window_end").alias("window_end"), F.hll_union_agg("_machines", True).alias("_machines"),
+        *[F.sum(c).alias(c) for c in sums])
+    return merged.select(*partials.columns)
+
+
+def finish_kpi_partials(partials: DataFrame, scope: str = "factory_overall") -> DataFrame:
+    """KPI rows from merged state; active machines is the sketch's estimate."""
+    from plantmetrics.functions import round_half_away
+
+    def mean(p):
+        return F.when(F.col(f"_{p}_cnt") > 0, F.col(f"_{p}_sum") / F.col(f"_{p}_cnt"))
+
+    availability = round_half_away(
+        F.col("_running").cast("double") / F.greatest(F.col("_known"), F.lit(1)).cast("double") * 100.0, 2)
+    return partials.select(
+        F.lit(scope).alias("scope"), "window_start", "window_end",
+        F.hll_sketch_estimate("_machines").cast("bigint").alias("active_machines"),
+        mean("t").alias("avg_temperature_all"), mean("s").alias("avg_speed_all"), mean("o").alias("avg_oee_all"),
+        F.col("_alarms").cast("bigint").alias("total_alarms"), availability.alias("availability_percentage"),
+        (F.col("_good") + F.col("_scrap")).cast("bigint").alias("total_production_estimate"))
+
+
 def factory_kpis(readings: DataFrame, window: str = "5 minutes", scope: str = "factory_overall",
                  approx_machines: bool = False, rsd: float = 0.02) -> DataFrame:
     """Fleet-wide KPIs per event-time window, in the shape of the factory KPI table.

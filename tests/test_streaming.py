@@ -173,3 +173,18 @@ def test_merged_stream_metrics_equal_batch_and_survive_replay(spark, sf001, land
     assert any(p["batchId"] == last and p["numInputRows"] > 0 for p in again.recentProgress), \
         [(p["batchId"], p["numInputRows"]) for p in again.recentProgress] + [last]
     _same(sinks.read_upserted(spark, f"{base}/table", batch.schema, ["machine_id", "window_start"]), batch)
+
+
+def test_merged_kpi_stream_within_ten_percent_over_batches(spark, sf001, landed_in_parts):
+    base = tempfile.mkdtemp(prefix="stream-kpis-")
+    q = pipelines.start_factory_kpis_merged(_readings_stream(spark, landed_in_parts), base, trigger=None)
+    q.awaitTermination()
+    exact = {r["window_start"]: r for r in jobs.factory_kpis_5min(spark, sf001).collect()}
+    schema = jobs.factory_kpis_5min(spark, sf001).schema
+    got = sinks.read_upserted(spark, f"{base}/table", schema, ["window_start"]).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        e = exact[r["window_start"]]
+        assert abs(r["active_machines"] - e["active_machines"]) <= 0.1 * e["active_machines"]
+        assert r["total_alarms"] == e["total_alarms"] and r["availability_percentage"] == e["availability_percentage"]
+        assert r["total_production_estimate"] == e["total_production_estimate"]
