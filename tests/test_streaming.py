@@ -36,7 +36,9 @@ def landed_in_parts(sf001):
     n = table.num_rows
     for i in range(4):
         part = table.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4)
-        pq.write_table(part, os.path.join(folder, f"telemetry_raw-{i:03d}.parquet"))
+        path = os.path.join(folder, f"telemetry_raw-{i:03d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
     return folder
 
 
@@ -116,7 +118,10 @@ def _one_row_files(event_minutes):
             "mqtt_topic": pa.array(["factory/machines/MACHINE_00001/telemetry"]),
             "value": pa.array([payload.encode("utf-8")], pa.binary()),
         })
-        pq.write_table(table, os.path.join(folder, f"telemetry_raw-{i:03d}.parquet"))
+        path = os.path.join(folder, f"telemetry_raw-{i:03d}.parquet")
+        pq.write_table(table, path)
+        # The file source takes new files in modification-time order; make that order explicit.
+        os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
     return folder
 
 
