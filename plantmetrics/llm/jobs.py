@@ -2,13 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantmetrics.llm import decontaminate, mixing, quality, secrets, sharding, simhash
+from plantmetrics.llm import (
+    decontaminate, main_text, mixing, neighbours, passages, quality, secrets, sharding, simhash, toxicity,
+)
 from plantmetrics.sources.tables import read_table
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that stand in several documents: where, and in which document first."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without the parts around the article."""
+    pages = read_table(spark, folder, "pages")
+    text = main_text.main_text(F.col("html"), main_text.fit_labeller(pages))
+    return pages.select("page_id", "url", text.alias("text")).select("*", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from labelled documents that aren't held out."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~quality.held_out(F.col("doc_id")))
+    model = toxicity.fit_score(documents.join(labels, "doc_id"))
+    scored = documents.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in 13-word windows of benchmark items, and whether they are too many."""
     found = decontaminate.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -28,12 +56,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Likely secrets in every document: counts of the known forms, their digest, and all spans."""
     found = secrets.find_secrets(read_table(spark, folder, "documents"))
-    count = {kind: F.size(F.filter("spans", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-             for kind in secrets.KINDS}
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     known = F.filter("spans", lambda x: x["kind"] != "entropy")
-    return found.select("doc_id", count["assign"], count["access"], count["hex"],
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(secrets.listed(known), 256).alias("base_sha256"),
-                        secrets.listed(F.col("spans")).alias("spans"), count["entropy"])
+                        secrets.listed(F.col("spans")).alias("spans"), count("entropy"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

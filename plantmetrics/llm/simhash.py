@@ -175,7 +175,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         near = (edges.join(labels, edges["right"] == labels["node"])
                 .groupBy(F.col("left").alias("node")).agg(F.min("component").alias("near")))
-        nearer = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
+        nearer = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("via")).checkpoint()
         target = nearer.select(F.col("node").alias("via"), F.col("via").alias("further"))
         moved = (nearer.join(target, "via", "left")
                  .select("node", "old", F.least("via", F.coalesce("further", "via")).alias("component")).checkpoint())
