@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantmetrics.session import allow_checkpoints
+
 #: Parts of a source whose running totals are taken apart from each other.
 PARTS = 4096
 
@@ -80,6 +82,7 @@ def plan_mix(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), ramps:
     """
     if not 1 <= repeats or min(weights) <= 0 or max(map(abs, ramps)) > 1:
         raise ValueError("weights must be positive, ramps within -1 and 1, and repeats at least 1")
+    allow_checkpoints(documents.sparkSession)
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("~"))  # "~" sorts after "=": null is last
     sized = documents.select("doc_id", key.alias("source_key"), word_count(F.col("text")).alias("size"),
                              F.xxhash64("doc_id").alias("shuffled")).checkpoint()

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from plantmetrics.session import allow_checkpoints
+
 #: Length of a vector's list, vectors introduced to each other at once, and how many of them one may take from there.
 NEAR, MEETING, TAKEN = 32, 128, 8
 #: Most rounds, and the share of changed list entries at which they end.
@@ -172,6 +174,7 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 20) -> DataFrame:
     can't be among anyone's nearest. The search is meant for vectors of similar length:
     a few much longer ones would fill everybody's lists.
     """
+    allow_checkpoints(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding").where(usable(F.col("embedding")))
     order = Window.partitionBy("embedding").orderBy("vec_id")
     points = (rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count + 1)

@@ -17,6 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantmetrics.session import allow_checkpoints
+
 #: Labelled texts that a classifier is fitted on at most, an even sample by hashed id.
 SAMPLE = 20_000
 
@@ -94,6 +96,7 @@ def fit_rules(labelled: DataFrame, label: str, trees: int = 20, depth: int = 3,
     """Fits the ensemble on rows of ``text`` and a 0/1 ``label``. Without both labels every score is the label's share."""
     statistics = text_statistics(F.col("text"))
     names = list(statistics)
+    allow_checkpoints(labelled.sparkSession)
     rows = labelled.select(F.col(label).cast("double").alias("label"),
                            *[column.cast("double").alias(name) for name, column in statistics.items()]).checkpoint()
     count, ones = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()

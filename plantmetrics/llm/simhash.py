@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantmetrics.session import allow_checkpoints
+
 #: Fingerprints of a subtree that one task joins at once; larger subtrees are divided by further bits.
 SUBTREE = 512
 _BYTE_LOWS = np.uint64(0x0101010101010101)
@@ -193,6 +195,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3, s
     words share fingerprint 0. Equal fingerprints meet as one node, so copies cost
     one row each and are never paired with each other.
     """
+    allow_checkpoints(documents.sparkSession)
     prints = documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     nodes = prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
     found = components(fingerprint_links(nodes, max_bits, subtree))
