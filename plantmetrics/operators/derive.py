@@ -61,10 +61,11 @@ def scrap_category_mismatch(readings: DataFrame, mapping: dict[str, str] | None
 
 
 def base_quality(temperature: Column, speed: Column, optimal: float = 1000.0) -> Column:
-    """(1 - clamp((t - 50) / 100, 0, 0.3)) * (1 - min(|speed - optimal| / 1000, 0.2))."""
+    """(1 - clamp((t - 50) / 100, 0, 0.3)) * (1 - min(|speed - optimal| / 1000, 0.2)); NULL if either is."""
     heat = F.least(F.greatest((temperature - 50.0) / 100.0, F.lit(0.0)), F.lit(0.3))
     drift = F.least(F.abs(speed - F.lit(float(optimal))) / 1000.0, F.lit(0.2))
-    return (1.0 - heat) * (1.0 - drift)
+    # least() and greatest() skip NULLs.
+    return F.when(temperature.isNotNull() & speed.isNotNull(), (1.0 - heat) * (1.0 - drift))
 
 
 def condition_quality(readings: DataFrame, optimal: float = 1000.0) -> DataFrame:

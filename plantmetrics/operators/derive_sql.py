@@ -24,8 +24,9 @@ SELECT * FROM (
 ) x WHERE reported_category IS NULL OR reported_category <> expected_category
 """
 
-_BASE = ("(1 - least(greatest((temperature - 50) / 100.0, 0), 0.3)) "
-         "* (1 - least(abs(speed - 1000.0) / 1000, 0.2))")
+_BASE = ("(CASE WHEN temperature IS NOT NULL AND speed IS NOT NULL "
+         "THEN (1 - least(greatest((temperature - 50) / 100.0, 0), 0.3)) "
+         "* (1 - least(abs(speed - 1000.0) / 1000, 0.2)) END)")
 
 CONDITION_QUALITY_SQL = f"""
 SELECT kafka_partition, kafka_offset, machine_id, "timestamp", {_BASE} AS base_quality,

@@ -24,8 +24,8 @@ from plantmetrics.schemas import (
 # White space removed around a field's text before conversion.
 _SPACE = " \t\n\r\f\u000b"
 
-# ISO-8601 date-time: date, 'T' or space, hh:mm[:ss[.fraction]], optional Z or +hh:mm offset.
-_ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
+# ISO-8601 date-time: date, 'T' or space, hh:mm[:ss[.fraction]], optional Z or +hh, +hhmm or +hh:mm offset.
+_ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 # Integer text with an optional decimal fraction, which is truncated.
 _INT_TEXT = r"^([+-]?\d+)(\.\d*)?$"
 # Decimal or exponent notation for doubles.
@@ -84,6 +84,17 @@ def decode_payload(raw: DataFrame) -> DataFrame:
     return raw.withColumn("text", F.col("value").cast("string"))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, by the letter of the format.
+
+    Read as the only element of an array, an object followed by anything else, single
+    quotes and ``NaN`` don't parse. Only the braces are of interest, so no field is kept.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<machine_id:string>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return text.rlike(r"^\s*\{") & F.coalesce((F.size(alone) == 1) & F.element_at(alone, 1).isNotNull(), F.lit(False))
+
+
 def parse_records(raw: DataFrame) -> DataFrame:
     """All landed columns plus ``text``, ``reason`` (NULL when accepted) and the 29 typed fields.
 
@@ -94,8 +105,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
     empty = text.isNull() | text.rlike(r"^\s*$")
     parsed = F.from_json(text, RAW_JSON_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
     with_json = decoded.withColumn("_j", parsed)
-    is_object = (text.rlike(r"^\s*\{") & F.col("_j").isNotNull()
-                 & F.col(f"_j.{CORRUPT_COLUMN}").isNull())
+    is_object = is_one_object(text) & F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT_COLUMN}").isNull()
     typed = [_CONVERTERS[kind](F.col(f"_j.{name}")).alias(name) for name, kind in READING_FIELDS]
     staged = with_json.select(*raw.columns, "text", is_object.alias("_is_object"), empty.alias("_empty"), *typed)
     reason = (F.when(F.col("_empty"), F.lit(REJECT_EMPTY))

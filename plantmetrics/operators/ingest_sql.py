@@ -11,7 +11,7 @@ from plantmetrics.schemas import READING_FIELDS
 
 # White space trimmed around field text: space, tab, LF, CR, FF, VT.
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
-_ISO = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?"
+_ISO = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?"
 _INT = r"[+-]?\d+(\.\d*)?"
 _DBL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 

@@ -32,6 +32,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Lets ``DataFrame.checkpoint`` write below the shared folder if no folder is set for it yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a named job."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"

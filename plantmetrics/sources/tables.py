@@ -22,34 +22,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_telemetry(spark: SparkSession, folder: str, min_partitions: int | None = None) -> DataFrame:
+def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Landed telemetry records with the fixed landing schema (never inferred).
 
-    Parsing JSON is the costly step, and a landed file with few row groups scans
-    as fewer splits than there are cores. When the scan has fewer than
-    ``min_partitions`` splits (default: the default parallelism), records are
-    hash-partitioned on their key (partition, offset) first: the parse then
-    runs on every core, and the de-duplication by that key needs no further
-    shuffle. Input that already arrives in enough splits is not moved.
+    Records are parsed where they lie; only parsed, pruned columns are shuffled later.
     """
-    raw = spark.read.schema(TELEMETRY_RAW_SCHEMA).parquet(table_path(folder, "telemetry_raw"))
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < wanted:
-        raw = raw.repartition(wanted, "kafka_partition", "kafka_offset")
-    return raw
+    return spark.read.schema(TELEMETRY_RAW_SCHEMA).parquet(table_path(folder, "telemetry_raw"))
 
 
 def read_telemetry_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                           name: str = "telemetry_raw") -> DataFrame:
-    """Landed telemetry as a stream from a folder of Parquet files.
+    """Landed telemetry as a stream from the table ``<folder>/<name>.parquet``, one file or a folder of them.
 
-    Files named ``<name>*.parquet`` in the folder
-    are picked up in arrival order; a checkpoint remembers which files were read.
+    New files are picked up in arrival order; a checkpoint remembers which were read.
     """
     reader = spark.readStream.schema(TELEMETRY_RAW_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}*.parquet").load(folder)
+    # A file source takes a single file only by a pattern; this one matches nothing but the table itself.
+    return reader.load(table_path(folder, f"{name[:-1]}[{name[-1]}]"))
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "telemetry",

@@ -3,6 +3,7 @@ restarting or replaying a batch adds nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,6 +13,7 @@ import pytest
 from compare import spark_rows, _close, _key
 from plantmetrics import jobs
 from plantmetrics.operators import rollup, sequences
+from plantmetrics.schemas import RECORD_KEY, TELEMETRY_RAW_SCHEMA
 from plantmetrics.sources import read_telemetry_stream
 from plantmetrics.streaming import pipelines, sinks
 
@@ -36,7 +38,8 @@ def landed_in_parts(sf001):
     n = table.num_rows
     for i in range(4):
         part = table.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4)
-        path = os.path.join(folder, f"telemetry_raw-{i:03d}.parquet")
+        os.makedirs(os.path.join(folder, "telemetry_raw.parquet"), exist_ok=True)
+        path = os.path.join(folder, "telemetry_raw.parquet", f"part-{i:03d}.parquet")
         pq.write_table(part, path)
         os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
     return folder
@@ -47,6 +50,22 @@ def _readings_stream(spark, folder, event_watermark=None):
                                   event_watermark=event_watermark)
 
 
+def test_partition_that_lags_for_hours_is_kept(spark):
+    """Made-up records: partition 1 lands after partition 0 but arrived at the broker five hours earlier."""
+    folder = tempfile.mkdtemp(prefix="lagging-")
+    path = os.path.join(folder, "telemetry_raw.parquet")
+    for partition, hour in ((0, 12), (1, 7)):
+        rows = [(partition, offset, dt.datetime(2026, 3, 2, hour, offset), "t", bytearray(
+            f'{{"machine_id": "M{partition}", "timestamp": "2026-03-02T{hour:02d}:0{offset}:00Z"}}', "utf-8")) for offset in (0, 1, 1)]
+        spark.createDataFrame(rows, TELEMETRY_RAW_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    base = tempfile.mkdtemp(prefix="lagging-out-")
+    for _ in range(2):
+        q = (_readings_stream(spark, folder).select(*RECORD_KEY).writeStream.option("checkpointLocation", f"{base}/c")
+             .trigger(availableNow=True).format("parquet").start(f"{base}/t"))
+        q.awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(f"{base}/t").collect())) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
 def test_stream_metrics_equal_batch_over_batches(spark, sf001, landed_in_parts):
     base = tempfile.mkdtemp(prefix="stream-metrics-")
     q = pipelines.start_machine_metrics(_readings_stream(spark, landed_in_parts), f"{base}/t", f"{base}/c",
@@ -118,7 +137,8 @@ def _one_row_files(event_minutes):
             "mqtt_topic": pa.array(["factory/machines/MACHINE_00001/telemetry"]),
             "value": pa.array([payload.encode("utf-8")], pa.binary()),
         })
-        path = os.path.join(folder, f"telemetry_raw-{i:03d}.parquet")
+        os.makedirs(os.path.join(folder, "telemetry_raw.parquet"), exist_ok=True)
+        path = os.path.join(folder, "telemetry_raw.parquet", f"part-{i:03d}.parquet")
         pq.write_table(table, path)
         # The file source takes new files in modification-time order; make that order explicit.
         os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
