@@ -31,8 +31,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from labelled documents that aren't held out."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~quality.held_out(F.col("doc_id")))
-    model = toxicity.fit_score(documents.join(labels, "doc_id"))
+    model = toxicity.fit_score(quality.labelled_sample(documents, read_table(spark, folder, "labels"), "toxic"))
     scored = documents.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
