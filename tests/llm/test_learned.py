@@ -16,7 +16,7 @@ def test_toxicity_of_held_out_documents(spark, sf01):
     above = np.mean([(a.score > b.score) + (a.score == b.score) / 2 for a in toxic for b in clean])
     caught, wrong = (np.mean([row.predicted for row in part]) for part in (toxic, clean))
     print(f"held out: ranked right {above:.3f}, caught {caught:.3f}, wrongly {wrong:.3f}")
-    assert above > 0.78 and caught > 0.3 and wrong < 0.05
+    assert above > 0.93 and caught > 0.7 and wrong < 0.02
 
 
 def test_toxicity_of_odd_rows(spark):
