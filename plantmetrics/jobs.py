@@ -184,6 +184,14 @@ def error_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.error_episodes(stored_readings(spark, folder, "error_episodes"))
 
 
+def hall_peak_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    return sequences.hall_peak_downtime(error_episodes(spark, folder), _table(spark, folder, "machine_registry"))
+
+
+def oee_loss_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return derive.oee_loss_breakdown(_table(spark, folder, "oee_factors"))
+
+
 def repair_and_failure_times(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.repair_and_failure_times(
         sequences.error_episodes(stored_readings(spark, folder, "repair_and_failure_times"), keep_number=True))

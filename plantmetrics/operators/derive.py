@@ -243,3 +243,25 @@ def machine_alerts(readings: DataFrame) -> DataFrame:
     return exploded.select(*RECORD_KEY, "machine_id", "timestamp", "alert_type", "alert_level",
                            "alert_message", "temperature", "speed", "oee", "machine_state")
 
+
+
+def oee_loss_breakdown(factors: DataFrame) -> DataFrame:
+    """Splits each machine's daily gap to perfect OEE into availability, performance and quality losses.
+
+    ``oee`` and the three losses add up to 1. Factors are clamped to [0, 1]. Repeated
+    inserts of a reading count once; readings lacking a factor are only counted.
+    """
+    names = ["availability", "performance", "quality"]
+    once = factors.select("machine_id", "timestamp", *names).distinct()
+    complete = F.lit(True)
+    for name in names:
+        complete = complete & F.col(name).isNotNull() & ~F.isnan(name)
+    a, p, q = (F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col(name))) for name in names)
+
+    def mean(share: Column) -> Column:
+        return F.avg(F.when(complete, share))
+
+    return once.groupBy("machine_id", F.to_date("timestamp").alias("day")).agg(
+        count_when(complete).alias("readings"), count_when(~complete).alias("incomplete_readings"),
+        mean(a * p * q).alias("oee"), mean(1 - a).alias("availability_loss"),
+        mean(a * (1 - p)).alias("performance_loss"), mean(a * p * (1 - q)).alias("quality_loss"))

@@ -107,3 +107,21 @@ SELECT machine_id,
 FROM ({CLEAN_READINGS_SQL}) r
 GROUP BY 1, 2
 """
+
+OEE_LOSS_BREAKDOWN_SQL = """
+WITH once AS (SELECT DISTINCT machine_id, "timestamp", availability, performance, quality FROM oee_factors),
+f AS (
+  SELECT machine_id, CAST("timestamp" AS DATE) AS day,
+         coalesce(NOT (isnan(availability) OR isnan(performance) OR isnan(quality)), false)
+           AND availability IS NOT NULL AND performance IS NOT NULL AND quality IS NOT NULL AS complete,
+         greatest(0, least(1, availability)) AS a, greatest(0, least(1, performance)) AS p,
+         greatest(0, least(1, quality)) AS q
+  FROM once
+)
+SELECT machine_id, day, count(*) FILTER (WHERE complete) AS readings,
+       count(*) FILTER (WHERE NOT complete) AS incomplete_readings,
+       avg(a * p * q) FILTER (WHERE complete) AS oee, avg(1 - a) FILTER (WHERE complete) AS availability_loss,
+       avg(a * (1 - p)) FILTER (WHERE complete) AS performance_loss,
+       avg(a * p * (1 - q)) FILTER (WHERE complete) AS quality_loss
+FROM f GROUP BY machine_id, day
+"""

@@ -411,3 +411,31 @@ def shift_handover_report(readings: DataFrame, span_seconds: int = 3600,
         *[(F.col(f"_{m}{b}") - F.col(f"_{m}{a}")).alias(f"{name}_{side}")
           for name, m in (("readings", "n"), ("good", "good"), ("scrap", "scrap"), ("alarms", "alarms"))
           for side, a, b in (("before", 0, 1), ("after", 1, 2))])
+
+
+def hall_peak_downtime(episodes: DataFrame, registry: DataFrame) -> DataFrame:
+    """The moment of each day at which most machines of a hall were down, and which ones.
+
+    Many machines down at once point to a common cause, such as a power or network
+    failure. A machine is down from an episode's start up to its end, or to the last
+    error seen while the episode is open. Episodes are cut at midnight; starts and ends
+    within a hall's day are then added up in order of time. Machines that the registry
+    doesn't know form a hall of their own.
+    """
+    down = (episodes.select("machine_id", F.col("start_time").alias("begin"), F.coalesce("end_time", "last_error_time").alias("stop"))
+            .where("begin < stop").join(registry.select("machine_id", "scope"), "machine_id", "left")
+            .withColumn("day", F.explode(F.sequence(F.to_date("begin"), F.to_date(F.col("stop") - F.expr("INTERVAL 1 MICROSECOND")))))
+            .select("scope", "day", "machine_id", F.greatest("begin", F.col("day").cast("timestamp")).alias("begin"),
+                    F.least("stop", F.date_add("day", 1).cast("timestamp")).alias("stop")))
+    steps = (down.select("scope", "day", F.explode(F.array(
+        F.struct(F.col("begin").alias("time"), F.lit(1).alias("change")),
+        F.struct(F.col("stop").alias("time"), F.lit(-1).alias("change")))).alias("step"))
+        .groupBy("scope", "day", "step.time").agg(F.sum("step.change").alias("change")))
+    running = F.sum("change").over(Window.partitionBy("scope", "day").orderBy("time"))
+    peaks = (steps.select("scope", "day", "time", running.alias("down")).groupBy("scope", "day")
+             .agg(F.max("down").alias("peak_down"), F.min_by("time", F.struct(-F.col("down"), "time")).alias("peak_time"))
+             .withColumnsRenamed({"scope": "hall", "day": "peak_day"}))
+    at_peak = down.join(peaks, F.col("scope").eqNullSafe(F.col("hall")) & (F.col("day") == F.col("peak_day"))
+                        & (F.col("begin") <= F.col("peak_time")) & (F.col("peak_time") < F.col("stop")))
+    return (at_peak.groupBy("scope", "day", "peak_down", "peak_time")
+            .agg(F.sort_array(F.collect_set("machine_id")).alias("machines")))

@@ -262,3 +262,23 @@ FROM h LEFT JOIN r ON r.machine_id = h.machine_id
   AND r."timestamp" >= h.handover_time - INTERVAL 1 HOUR AND r."timestamp" < h.handover_time + INTERVAL 1 HOUR
 GROUP BY ALL
 """
+
+HALL_PEAK_DOWNTIME_SQL = f"""
+WITH e AS (
+  SELECT scope, e.machine_id, start_time AS s, coalesce(end_time, last_error_time) AS t
+  FROM ({ERROR_EPISODES_SQL}) e LEFT JOIN machine_registry r ON e.machine_id = r.machine_id
+  WHERE start_time < coalesce(end_time, last_error_time)
+),
+moments AS (
+  SELECT scope, s AS moment FROM e
+  UNION
+  SELECT scope, unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, t - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) FROM e
+),
+c AS (
+  SELECT m.scope, CAST(m.moment AS DATE) AS day, m.moment, count(*) AS down, list_sort(list(e.machine_id)) AS machines
+  FROM moments m JOIN e ON m.scope IS NOT DISTINCT FROM e.scope AND e.s <= m.moment AND m.moment < e.t
+  GROUP BY 1, 2, 3
+)
+SELECT scope, day, down AS peak_down, moment AS peak_time, machines FROM c
+QUALIFY row_number() OVER (PARTITION BY scope, day ORDER BY down DESC, moment) = 1
+"""

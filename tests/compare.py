@@ -10,7 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("telemetry_raw", "metrics_5min", "production_scrap", "machine_alerts", "factory_kpis")
+TABLES = ("telemetry_raw", "metrics_5min", "production_scrap", "machine_alerts", "factory_kpis", "machine_registry",
+          "oee_factors")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

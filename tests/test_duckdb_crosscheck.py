@@ -42,6 +42,8 @@ CASES = {
     "state_chain_steady_state": (jobs.state_chain_steady_state, sequences_sql.STATE_CHAIN_STEADY_STATE_SQL),
     "error_episodes": (jobs.error_episodes, sequences_sql.ERROR_EPISODES_SQL),
     "repair_and_failure_times": (jobs.repair_and_failure_times, sequences_sql.REPAIR_AND_FAILURE_TIMES_SQL),
+    "hall_peak_downtime": (jobs.hall_peak_downtime, sequences_sql.HALL_PEAK_DOWNTIME_SQL),
+    "oee_loss_breakdown": (jobs.oee_loss_breakdown, derive_sql.OEE_LOSS_BREAKDOWN_SQL),
     "alarm_episodes": (jobs.alarm_episodes, sequences_sql.ALARM_EPISODES_SQL),
     "counter_resets": (jobs.counter_resets, sequences_sql.COUNTER_RESETS_SQL),
     "reporting_gaps": (jobs.reporting_gaps, sequences_sql.REPORTING_GAPS_SQL),
