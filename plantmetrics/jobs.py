@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantmetrics.operators import derive, ingest, rollup, scrap, sequences, stored
+from plantmetrics.operators.scan import in_order
 from plantmetrics.plans import views
-from plantmetrics.schemas import RECORD_KEY
-from plantmetrics.session import use_utc
+from plantmetrics.schemas import READING_ORDER, RECORD_KEY
+from plantmetrics.session import run_dir, use_utc
 from plantmetrics.sources import read_table, read_telemetry
 
 
@@ -31,19 +32,15 @@ def readings(spark: SparkSession, folder: str, keep: list[str] | None = None) ->
     return ingest.clean_readings(_raw(spark, folder), keep)
 
 
-def stored_readings(spark: SparkSession, folder: str, name: str = "readings") -> DataFrame:
-    """Clean readings written once to a table below ``spark.checkpoint.dir``, read back.
+def stored_readings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """These columns of the clean readings, in machine order, written once below ``spark.checkpoint.dir``.
 
-    The per-machine scans read their input more than once (rows, then bucket
-    summaries); reading a written Parquet table lets each pass read only its
-    columns instead of parsing the landed JSON again. It also cuts the lineage,
-    so a lost executor re-reads the table rather than re-parsing.
+    The per-machine scans read their input more than once; from the written table each
+    pass reads only its columns instead of parsing the landed JSON again, and busy
+    machines are cut into even buckets.
     """
-    from plantmetrics.session import run_dir
-
-    path = f"{run_dir(spark, name)}/readings"
-    readings(spark, folder).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    kept = readings(spark, folder).select(*RECORD_KEY, "machine_id", "timestamp", *columns)
+    return in_order(kept, ["machine_id", *READING_ORDER], run_dir(spark, "readings"))
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,7 +96,8 @@ def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.late_readings(readings(spark, folder, keep=["kafka_ts"]))
+    arrived = readings(spark, folder, keep=["kafka_ts"]).select(*RECORD_KEY, "machine_id", "timestamp", "kafka_ts")
+    return ingest.late_readings(in_order(arrived, ["kafka_ts", *RECORD_KEY], run_dir(spark, "arrivals")))
 
 
 def arrival_delay_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +124,8 @@ def factory_kpis_5min(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_machine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return rollup.daily_machine_summary(
-        sequences.with_error_entries(stored_readings(spark, folder, "daily_machine_summary")))
+    rows = stored_readings(spark, folder, "state", "oee", "good_units", "scrap_units", "alarm")
+    return rollup.daily_machine_summary(sequences.with_error_entries(rows))
 
 
 def shift_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,27 +159,28 @@ def backfill_metrics_range(spark: SparkSession, folder: str, start=None, end=Non
 # --- per-machine sequences ----------------------------------------------------
 
 def downtime_counters(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.downtime_counters(stored_readings(spark, folder, "downtime_counters"))
+    return sequences.downtime_counters(stored_readings(spark, folder, "state"))
 
 
 def production_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.production_totals(stored_readings(spark, folder, "production_totals"))
+    return sequences.production_totals(stored_readings(spark, folder, "good_units", "scrap_units"))
 
 
 def smoothed_quality(spark: SparkSession, folder: str, initial: float = 1.0) -> DataFrame:
-    return sequences.smoothed_quality(stored_readings(spark, folder, "smoothed_quality"), initial)
+    rows = stored_readings(spark, folder, "state", "alarm", "good_units", "scrap_units")
+    return sequences.smoothed_quality(rows, initial)
 
 
 def state_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.state_transitions(stored_readings(spark, folder, "state_transitions"))
+    return sequences.state_transitions(stored_readings(spark, folder, "state"))
 
 
 def state_chain_steady_state(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.state_chain_steady_state(stored_readings(spark, folder, "state_chain_steady_state"))
+    return sequences.state_chain_steady_state(stored_readings(spark, folder, "state"))
 
 
 def error_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.error_episodes(stored_readings(spark, folder, "error_episodes"))
+    return sequences.error_episodes(stored_readings(spark, folder, "state"))
 
 
 def hall_peak_downtime(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,23 +193,24 @@ def oee_loss_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_and_failure_times(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.repair_and_failure_times(
-        sequences.error_episodes(stored_readings(spark, folder, "repair_and_failure_times"), keep_number=True))
+        sequences.error_episodes(stored_readings(spark, folder, "state"), keep_number=True))
 
 
 def shift_handover_report(spark: SparkSession, folder: str, span_seconds: int = 3600) -> DataFrame:
-    return sequences.shift_handover_report(stored_readings(spark, folder, "shift_handover_report"), span_seconds)
+    rows = stored_readings(spark, folder, "shift", "alarm", "good_units", "scrap_units")
+    return sequences.shift_handover_report(rows, span_seconds)
 
 
 def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.alarm_episodes(stored_readings(spark, folder, "alarm_episodes"))
+    return sequences.alarm_episodes(stored_readings(spark, folder, "alarm", "temperature"))
 
 
 def counter_resets(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.counter_resets(stored_readings(spark, folder, "counter_resets"))
+    return sequences.counter_resets(stored_readings(spark, folder, *sequences.COUNTERS))
 
 
 def reporting_gaps(spark: SparkSession, folder: str, gap_seconds: float = 60.0) -> DataFrame:
-    return sequences.reporting_gaps(stored_readings(spark, folder, "reporting_gaps"), gap_seconds)
+    return sequences.reporting_gaps(stored_readings(spark, folder), gap_seconds)
 
 
 def machine_last_seen(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -289,8 +289,10 @@ def compact_factory_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_incidents(spark: SparkSession, folder: str, gap_seconds: float = 600.0) -> DataFrame:
-    alerts = stored.dedupe_machine_alerts(_table(spark, folder, "machine_alerts"))
-    return sequences.alert_incidents(alerts, gap_seconds)
+    alerts = (stored.dedupe_machine_alerts(_table(spark, folder, "machine_alerts"))
+              .select("machine_id", "alert_type", "timestamp", "id", "alert_level"))
+    ordered = in_order(alerts, ["machine_id", "alert_type", "timestamp", "id"], run_dir(spark, "alerts"))
+    return sequences.alert_incidents(ordered, gap_seconds)
 
 
 def alert_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,7 +446,6 @@ def register_dashboard_views(spark: SparkSession, folder: str, as_of=None) -> Da
 def refresh_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the stored tables from the landed telemetry below the shared folder; rows per table."""
     from plantmetrics.plans.refresh import refresh_tables as refresh
-    from plantmetrics.session import run_dir
 
     written = refresh(spark, _raw(spark, folder), run_dir(spark, "refresh_tables"))
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -469,7 +470,6 @@ def _stream_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_machine_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    from plantmetrics.session import run_dir
     from plantmetrics.streaming import pipelines, sinks
 
     base = run_dir(spark, "stream_machine_metrics")
@@ -480,7 +480,6 @@ def stream_machine_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_factory_kpis_approx(spark: SparkSession, folder: str) -> DataFrame:
-    from plantmetrics.session import run_dir
     from plantmetrics.streaming import pipelines, sinks
 
     base = run_dir(spark, "stream_factory_kpis_approx")
@@ -491,7 +490,6 @@ def stream_factory_kpis_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_sequence(spark: SparkSession, folder: str, name: str, kind: str, operator) -> DataFrame:
-    from plantmetrics.session import run_dir
     from plantmetrics.streaming import pipelines, sinks
 
     base = run_dir(spark, name)
@@ -513,7 +511,6 @@ def stream_smoothed_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_telemetry_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the rollup and scrap streams from one cleaned stream; returns rows per sink."""
-    from plantmetrics.session import run_dir
     from plantmetrics.sources import read_telemetry_stream
     from plantmetrics.streaming import pipelines, sinks
 

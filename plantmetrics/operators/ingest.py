@@ -211,7 +211,11 @@ def enrich_envelope(raw: DataFrame, bridge_id: str = "mqtt-kafka-bridge-01") ->
         {"ignoreNullFields": "false"},
     )
     added = F.from_json(envelope, "map<string,variant>")
-    message = F.to_json(F.map_concat(kept, added))
+    # A nested object that repeats a key has no variant; such a message is extended as text.
+    opened = F.regexp_replace("text", r"\s*\}\s*$", "")
+    comma = F.when(opened.rlike(r"^\s*\{$"), F.lit("")).otherwise(F.lit(","))
+    extended = F.concat(opened, comma, F.substring(envelope, 2, F.length(envelope)))
+    message = F.coalesce(F.to_json(F.map_concat(kept, added)), extended)
     return records.select(*RECORD_KEY, message.alias("message"))
 
 
@@ -228,13 +232,13 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return ranked.where(F.col("_copy") == 1).select(*RECORD_KEY, *READING_COLUMNS)
 
 
-def late_readings(readings: DataFrame, delay_seconds: int = 120, bucket_seconds: int | str = "auto") -> DataFrame:
+def late_readings(readings: DataFrame, delay_seconds: int = 120, bucket_seconds: int = 3600) -> DataFrame:
     """Readings that arrive behind the event-time watermark of everything that arrived before them.
 
     The watermark of a reading is the greatest event time among all readings
     strictly earlier in arrival order (kafka_ts, partition, offset), minus the
-    delay. It is a global running maximum, computed as a scan over arrival-time
-    buckets (narrowed as the arrival rate requires) so no task holds more than one bucket.
+    delay. It is a global running maximum, computed as a scan over buckets in arrival
+    order, so no task holds more than one bucket.
     """
     from plantmetrics.operators.scan import exclusive_running_max
 

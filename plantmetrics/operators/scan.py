@@ -1,12 +1,13 @@
 """Ordered scans per key that do not put a whole key into one task.
 
-A machine's readings are cut into event-time buckets. Each bucket is scanned by
+Rows are cut into buckets that follow the order of the scan. Each bucket is scanned by
 a window partitioned by ``(key, bucket)``; a small table with one row per
 ``(key, bucket)`` carries what a bucket needs from the buckets before it
 (running totals, running maxima, the last reading). A key that holds a third of
-all rows is thus spread over as many tasks as it has buckets, and the only
-shuffle of the readings is the one on ``(key, bucket)``; the later join and
-aggregate reuse that partitioning.
+all rows is thus spread over as many tasks as it has buckets.
+
+``in_order`` writes rows once and cuts them by position, so buckets are even however
+the rows are spread over time. Rows without such buckets are cut by hours.
 """
 
 from __future__ import annotations
@@ -16,58 +17,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 BUCKET = "_bucket"
-WIDTH = "_bucket_us"
 
-# Default bucket width of per-machine scans: one hour of event time, narrowed per
-# key ("auto") so that no bucket holds more than TARGET_BUCKET_ROWS rows.
-DEFAULT_BUCKET_SECONDS = "auto"
-BASE_BUCKET_SECONDS = 3600
-TARGET_BUCKET_ROWS = 250_000
+# Bucket width in event time of rows that weren't cut by position.
+DEFAULT_BUCKET_SECONDS = 3600
 
 
-def bucket_widths(df: DataFrame, keys: list[str], time_col: str, base_seconds: int = BASE_BUCKET_SECONDS,
-                  target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
-    """Per key, a bucket width in microseconds: the base width, narrowed for busy keys.
+def in_order(df: DataFrame, order: list[str], path: str) -> DataFrame:
+    """The rows written to ``path``, cut by position in ``order`` into buckets of even size.
 
-    Rows are counted per key and base bucket (a partial aggregate, so the shuffle
-    carries one row per task, key and bucket); a key whose busiest base bucket
-    holds more than ``target_rows`` rows gets proportionally narrower buckets,
-    down to one second. The result has one row per key.
+    ``order`` must tell all rows apart, so that many rows of one key and time are cut as
+    well. There is one bucket to a shuffle partition. The scan's passes then read only
+    the columns they need from the written table.
     """
-    base_us = int(base_seconds) * 1_000_000
-    counts = df.groupBy(*keys, F.floor(F.unix_micros(F.col(time_col)) / F.lit(base_us)).alias("_b")).count()
-    peaks = counts.groupBy(*keys).agg(F.max("count").alias("_peak"))
-    scale = F.least(F.lit(1.0), F.lit(float(target_rows)) / F.col("_peak").cast("double"))
-    width = F.greatest(F.lit(1_000_000), F.floor(F.lit(float(base_us)) * scale)).cast("bigint")
-    return peaks.select(*keys, width.alias(WIDTH))
-
-
-def with_bucket(df: DataFrame, time_col: str, bucket_seconds, keys: list[str] | None = None) -> DataFrame:
-    """Adds the event-time bucket of each row: fixed seconds, or ``"auto"`` widths per key."""
-    if bucket_seconds == "auto":
-        widths = bucket_widths(df, list(keys or []), time_col)
-        joined = _attach_widths(df, widths, list(keys or []))
-        bucket = F.floor(F.unix_micros(F.col(time_col)) / F.col(WIDTH)).cast("bigint")
-        return joined.withColumn(BUCKET, bucket).drop(WIDTH)
-    micros = int(bucket_seconds) * 1_000_000
-    return df.withColumn(BUCKET, F.floor(F.unix_micros(F.col(time_col)) / F.lit(micros)).cast("bigint"))
-
+    cut = df.repartitionByRange(*order).withColumn(BUCKET, F.spark_partition_id().cast("bigint"))
+    cut.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def _attach_widths(df: DataFrame, widths: DataFrame, keys: list[str]) -> DataFrame:
-    """Joins the per-key widths (one row per key; adaptive execution broadcasts it when small).
 
-    Without keys the widths come from a global aggregate, which has exactly one
-    row, so that row is broadcast explicitly; a shuffle join on a constant would
-    send every row to one task.
-    """
-    if keys:
-        return df.join(widths, on=keys, how="left")
-    one = F.lit(1).alias("_one")
-    return df.select("*", one).join(F.broadcast(widths.select("*", one)), on="_one", how="left").drop("_one")
+def with_bucket(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
+    """Adds the event-time bucket of each row, unless rows already have buckets."""
+    if BUCKET in df.columns:
+        return df
+    micros = int(bucket_seconds) * 1_000_000
+    return df.withColumn(BUCKET, F.floor(F.unix_micros(F.col(time_col)) / F.lit(micros)).cast("bigint"))
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-                  time_col: str = "timestamp", bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS,
+                  time_col: str = "timestamp", bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                   out: str = "prev", initial: DataFrame | None = None) -> DataFrame:
     """Adds ``out``, a struct of ``values`` from the previous row of the same key in ``order``.
 
@@ -76,7 +52,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     ``initial`` (keys and an ``out`` struct) gives the row before ``df``'s first
     row of a key, when ``df`` continues an earlier scan.
     """
-    b = with_bucket(df, time_col, bucket_seconds, keys)
+    b = with_bucket(df, time_col, bucket_seconds)
     local_w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     packed = F.struct(*[F.col(v) for v in values])
     local = b.withColumn("_prev_local", F.lag(packed).over(local_w))
@@ -95,7 +71,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
 
 def running_totals(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Column] | None = None,
                    maxes: dict[str, Column] | None = None, time_col: str = "timestamp",
-                   bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS, initial: DataFrame | None = None) -> DataFrame:
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS, initial: DataFrame | None = None) -> DataFrame:
     """Adds inclusive running sums and maxima per key in ``order``.
 
     ``sums`` and ``maxes`` map output names to expressions; a NULL expression
@@ -105,7 +81,7 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], sums: dict[
     """
     sums = dict(sums or {})
     maxes = dict(maxes or {})
-    b = df if BUCKET in df.columns else with_bucket(df, time_col, bucket_seconds, keys)
+    b = with_bucket(df, time_col, bucket_seconds)
     staged = b.select("*", *[e.alias(f"_sv_{n}") for n, e in sums.items()],
                       *[e.alias(f"_mv_{n}") for n, e in maxes.items()])
     local_w = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
@@ -144,13 +120,13 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], sums: dict[
 
 
 def exclusive_running_max(df: DataFrame, value: str, order: list[str], time_col: str,
-                          bucket_seconds: int | str, out: str, keys: list[str] | None = None) -> DataFrame:
+                          bucket_seconds: int, out: str, keys: list[str] | None = None) -> DataFrame:
     """Adds ``out``, the greatest ``value`` over rows strictly before each row in ``order``.
 
-    Without ``keys`` the scan is global; buckets of ``time_col`` spread it over tasks.
+    Without ``keys`` the scan is global; buckets spread it over tasks.
     """
     keys = list(keys or [])
-    b = with_bucket(df, time_col, bucket_seconds, keys)
+    b = with_bucket(df, time_col, bucket_seconds)
     local_w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = b.withColumn("_ml", F.max(value).over(local_w))
     totals = b.groupBy(*keys, BUCKET).agg(F.max(value).alias("_mt"))

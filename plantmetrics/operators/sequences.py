@@ -2,16 +2,17 @@
 
 Readings of a machine are ordered by timestamp, then kafka_partition, then
 kafka_offset. Everything that needs the previous reading or a running total
-goes through ``operators.scan``, which splits each machine into event-time
-buckets, so a machine with a third of all readings is still spread over many
+goes through ``operators.scan``, which splits each machine into buckets, so a machine with a third of all readings is still spread over many
 tasks.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 import sys
 
+import numpy as np
+import pandas as pd
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from plantmetrics.functions import count_when, is_exactly, unit_scrap_rate
 from plantmetrics.functions.expressions import round_half_away, seconds_between, minutes_between
 from plantmetrics.operators.scan import BUCKET, DEFAULT_BUCKET_SECONDS, running_totals, with_previous
 from plantmetrics.schemas import READING_ORDER, RECORD_KEY, STATES
+from plantmetrics.session import allow_checkpoints
 
 # Pandas functions of this module are shipped to executors by value, so
 # workers do not need the package installed.
@@ -36,7 +38,7 @@ def _entered(flag: Column, prev_flag: Column) -> Column:
     return flag & (F.col("prev").isNull() | ~F.coalesce(prev_flag, F.lit(False)))
 
 
-def with_error_entries(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS,
+def with_error_entries(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                        extra_prev: list[str] | None = None, initial: DataFrame | None = None) -> DataFrame:
     """Adds ``prev`` (the previous reading's state and time), ``is_error`` and ``entered_error``.
 
@@ -49,7 +51,7 @@ def with_error_entries(readings: DataFrame, bucket_seconds: int | str = DEFAULT_
     return prev.withColumn("is_error", is_error).withColumn("entered_error", _entered(is_error, prev_error))
 
 
-def downtime_counters(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS,
+def downtime_counters(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                       initial: DataFrame | None = None, keep_state: bool = False) -> DataFrame:
     """Running count of ERROR readings and of entries into ERROR, and the latest entry time.
 
@@ -73,7 +75,7 @@ def downtime_counters(readings: DataFrame, bucket_seconds: int | str = DEFAULT_B
                          "last_entry_time", *extra)
 
 
-def production_totals(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def production_totals(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Running good and scrap totals from the per-reading increments, and the running scrap rate."""
     totals = running_totals(
         readings, KEY, READING_ORDER,
@@ -102,16 +104,27 @@ def quality_steps(staged: DataFrame) -> DataFrame:
     return staged.withColumn("_a", a).withColumn("_b", b)
 
 
+def composed(a: np.ndarray, b: np.ndarray, block: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """The maps ``q -> A q + B`` after each of the steps ``q -> a q + b``.
+
+    Within a block, B is A times the sum of b / A. Blocks are short enough that the
+    product of factors, none below 0.8, stays far from underflow.
+    """
+    big_a, big_b = np.empty(len(a)), np.empty(len(a))
+    last_a, last_b = 1.0, 0.0
+    for at in range(0, len(a), block):
+        here = slice(at, at + block)
+        product = np.cumprod(a[here])
+        big_a[here] = product * last_a
+        big_b[here] = product * (last_b + np.cumsum(b[here] / product))
+        last_a, last_b = big_a[here][-1], big_b[here][-1]
+    return big_a, big_b
+
+
 def _compose_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
     """Within one machine-bucket, the composition (A, B) of all steps up to each reading."""
     pdf = pdf.sort_values(["timestamp", "kafka_partition", "kafka_offset"], kind="mergesort")
-    a_vals, b_vals = pdf["_a"].to_numpy(), pdf["_b"].to_numpy()
-    big_a, big_b = [], []
-    acc_a, acc_b = 1.0, 0.0
-    for a, b in zip(a_vals, b_vals):
-        acc_a, acc_b = a * acc_a, a * acc_b + b
-        big_a.append(acc_a)
-        big_b.append(acc_b)
+    big_a, big_b = composed(pdf["_a"].to_numpy(), pdf["_b"].to_numpy())
     return pd.DataFrame({
         "kafka_partition": pdf["kafka_partition"].to_numpy(),
         "kafka_offset": pdf["kafka_offset"].to_numpy(),
@@ -140,14 +153,14 @@ def _start_values(initial: float):
 
 
 def smoothed_quality(readings: DataFrame, initial: float = 1.0,
-                     bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS, start: DataFrame | None = None,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, start: DataFrame | None = None,
                      keep_state: bool = False) -> DataFrame:
     """Exponentially smoothed quality per machine after each reading, rounded to 3 places.
 
     Each step is affine, and affine maps compose, so the fold is a parallel
-    scan: each machine-bucket composes its steps in one pandas group (bounded
-    by the bucket width), a per-machine fold over bucket summaries gives each
-    bucket's starting value, and a join applies it. Only the output is rounded.
+    scan: each machine-bucket composes its steps in one pandas group, a per-machine fold over bucket summaries gives each
+    bucket's starting value, and a join applies it. The composed steps are read twice,
+    so they are kept in the checkpoint folder. Only the output is rounded.
 
     ``start`` (machine_id, ``prev`` struct of state and timestamp, ``q``) continues
     machines whose earlier readings were folded before; ``keep_state`` also
@@ -158,7 +171,8 @@ def smoothed_quality(readings: DataFrame, initial: float = 1.0,
     steps = staged.select(*RECORD_KEY, "machine_id", "timestamp", "state", BUCKET, "_a", "_b")
     local_schema = ("kafka_partition int, kafka_offset bigint, machine_id string, timestamp timestamp, "
                     f"state string, {BUCKET} bigint, _A double, _B double")
-    local = steps.groupBy("machine_id", BUCKET).applyInPandas(_compose_bucket, local_schema)
+    allow_checkpoints(readings.sparkSession)
+    local = steps.groupBy("machine_id", BUCKET).applyInPandas(_compose_bucket, local_schema).checkpoint()
     last = local.groupBy("machine_id", BUCKET).agg(
         F.max_by(F.struct("_A", "_B"), F.struct("timestamp", "kafka_partition", "kafka_offset")).alias("_c"))
     summary = last.select("machine_id", BUCKET, F.col("_c._A").alias("_A"), F.col("_c._B").alias("_B"))
@@ -174,7 +188,7 @@ def smoothed_quality(readings: DataFrame, initial: float = 1.0,
     return joined.select(*RECORD_KEY, "machine_id", "timestamp", round_half_away(q, 3).alias("quality"), *extra)
 
 
-def state_transitions(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def state_transitions(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Counts and probabilities of consecutive-reading state pairs per machine (NULL is a state)."""
     pairs = with_previous(readings, KEY, READING_ORDER, ["state"], bucket_seconds=bucket_seconds) \
         .where(F.col("prev").isNotNull()) \
@@ -188,8 +202,6 @@ def state_transitions(readings: DataFrame, bucket_seconds: int | str = DEFAULT_B
 
 def _steady_state(max_steps: int, tolerance: float):
     def solve(batches):
-        import numpy as np
-
         idx = {st: i for i, st in enumerate(STATES)}
         counts = np.zeros((len(STATES), len(STATES)))
         for pdf in batches:
@@ -215,7 +227,7 @@ def _steady_state(max_steps: int, tolerance: float):
 
 
 def state_chain_steady_state(readings: DataFrame, max_steps: int = 100_000, tolerance: float = 1e-12,
-                             bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Long-run share of each state implied by the fleet's observed transition chain.
 
     Transitions are counted by Spark; the chain has at most 16 entries, which a
@@ -231,7 +243,7 @@ def state_chain_steady_state(readings: DataFrame, max_steps: int = 100_000, tole
 
 
 def _episodes(staged: DataFrame, flag: str, entered: str, prev_flag: Column, extra_aggs: list[Column],
-              bucket_seconds: int | str) -> DataFrame:
+              bucket_seconds: int) -> DataFrame:
     """Maximal runs of readings where ``flag`` holds, numbered by a running count of entries."""
     numbered = running_totals(staged, KEY, READING_ORDER,
                               sums={"episode_no": F.col(entered).cast("bigint")},
@@ -250,7 +262,7 @@ def _episodes(staged: DataFrame, flag: str, entered: str, prev_flag: Column, ext
     )
 
 
-def error_episodes(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS,
+def error_episodes(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                    keep_number: bool = False) -> DataFrame:
     """Each maximal run of consecutive ERROR readings per machine, with start, end and duration."""
     staged = with_error_entries(readings, bucket_seconds)
@@ -270,8 +282,11 @@ def repair_and_failure_times(episodes: DataFrame) -> DataFrame:
     """Mean time to repair and between failures per machine, from numbered error episodes.
 
     Consecutive episodes are paired by an equi-join on their running number,
-    not by a window over the machine, so a busy machine is not one task.
+    not by a window over the machine, so a busy machine is not one task. The join
+    reads the episodes twice, so they are kept in the checkpoint folder.
     """
+    allow_checkpoints(episodes.sparkSession)
+    episodes = episodes.checkpoint()
     nxt = episodes.select("machine_id", (F.col("episode_no") - 1).alias("episode_no"),
                           F.col("start_time").alias("_next_start"))
     paired = episodes.join(nxt, on=["machine_id", "episode_no"], how="left")
@@ -284,7 +299,7 @@ def repair_and_failure_times(episodes: DataFrame) -> DataFrame:
     )
 
 
-def alarm_episodes(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def alarm_episodes(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Runs of consecutive alarmed readings per machine; a NULL alarm ends a run."""
     prev = with_previous(readings, KEY, READING_ORDER, ["alarm"], bucket_seconds=bucket_seconds)
     alarmed = F.coalesce(F.col("alarm"), F.lit(False))
@@ -300,7 +315,7 @@ def alarm_episodes(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCK
     )
 
 
-def counter_resets(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def counter_resets(readings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Readings where a running counter is below the machine's previous reading (both non-NULL)."""
     prev = with_previous(readings, KEY, READING_ORDER, COUNTERS, bucket_seconds=bucket_seconds)
     flags = [F.when(F.coalesce(F.col(c) < F.col(f"prev.{c}"), F.lit(False)), F.lit(c)) for c in COUNTERS]
@@ -310,7 +325,7 @@ def counter_resets(readings: DataFrame, bucket_seconds: int | str = DEFAULT_BUCK
 
 
 def reporting_gaps(readings: DataFrame, gap_seconds: float = 60.0,
-                   bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive readings of a machine further apart than ``gap_seconds``."""
     prev = with_previous(readings, KEY, READING_ORDER, ["timestamp"], bucket_seconds=bucket_seconds)
     gap = seconds_between(F.col("timestamp"), F.col("prev.timestamp"))
@@ -338,7 +353,7 @@ def machine_last_seen(readings: DataFrame, as_of, stale_minutes: int = 10) -> Da
 
 
 def alert_incidents(alerts: DataFrame, gap_seconds: float = 600.0,
-                    bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Alerts of one type on one machine merged into incidents.
 
     Alerts are ordered by time, then id, per (machine_id, alert_type); an alert
@@ -363,7 +378,7 @@ def alert_incidents(alerts: DataFrame, gap_seconds: float = 600.0,
 
 
 def shift_handover_report(readings: DataFrame, span_seconds: int = 3600,
-                          bucket_seconds: int | str = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Production and alarms in the hour before and the hour after each shift handover of a machine.
 
     A handover is a reading whose reported shift differs from the machine's

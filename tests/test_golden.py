@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plantmetrics.operators import ingest, rollup, scrap, sequences
+from plantmetrics.operators import ingest, rollup, scan, scrap, sequences
 from plantmetrics.plans import views
-from plantmetrics.schemas import READING_FIELDS, RECORD_KEY, TELEMETRY_RAW_SCHEMA
+from plantmetrics.schemas import READING_FIELDS, READING_ORDER, RECORD_KEY, TELEMETRY_RAW_SCHEMA
 
 _TYPES = {"timestamp": "timestamp", "string": "string", "double": "double", "int": "int", "boolean": "boolean"}
 READING_DDL = ", ".join(["kafka_partition int", "kafka_offset bigint"]
@@ -77,24 +78,41 @@ def test_golden_counters_and_episodes(golden):
     assert (e["start_offset"], e["readings"], e["end_time"], e["duration_sec"]) == (3, 1, t(10, 4, 59), 179.0)
 
 
-def test_bucket_width_does_not_change_scans(golden):
-    """Scans cut into one-minute buckets give the same rows as one bucket per day."""
+def test_cuts_do_not_change_scans(golden, spark, tmp_path):
+    """Scans cut into minutes, days or by position give the same rows."""
+    ordered = scan.in_order(golden.repartition(3), ["machine_id", *READING_ORDER], str(tmp_path / "rows"))
     for op in (sequences.downtime_counters, sequences.production_totals, sequences.smoothed_quality):
         fine = sorted(map(tuple, op(golden, bucket_seconds=60).collect()))
         coarse = sorted(map(tuple, op(golden, bucket_seconds=86400).collect()))
-        auto = sorted(map(tuple, op(golden, bucket_seconds="auto").collect()))
-        assert fine == coarse == auto
-
-
-def test_busy_keys_get_narrower_buckets(spark):
-    from plantmetrics.operators.scan import WIDTH, bucket_widths
-
-    # Made-up timestamps: machine A sends 10 rows in one hour, machine B one.
-    rows = [("A", dt.datetime(2026, 3, 2, 10, i)) for i in range(10)] + [("B", dt.datetime(2026, 3, 2, 10, 0))]
-    df = spark.createDataFrame(rows, "machine_id string, timestamp timestamp")
-    widths = {r["machine_id"]: r[WIDTH] for r in bucket_widths(df, ["machine_id"], "timestamp",
-                                                               target_rows=5).collect()}
-    assert widths["B"] == 3600 * 1_000_000 and widths["A"] == 1800 * 1_000_000
+        assert fine == coarse == sorted(map(tuple, op(ordered).collect()))
+
+
+def test_burst_at_one_moment_is_cut(spark, tmp_path):
+    """A machine that sends everything at the same time is spread over buckets, in order."""
+    burst = spark.range(4000).select(
+        F.lit("A").alias("machine_id"), F.lit(dt.datetime(2026, 3, 2)).alias("timestamp"), F.lit(0).alias("kafka_partition"),
+        F.col("id").alias("kafka_offset"), F.lit(1).alias("good_units"), F.lit(0).alias("scrap_units"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if partitions were large
+    try:
+        ordered = scan.in_order(burst, ["machine_id", *READING_ORDER], str(tmp_path / "rows"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    sizes = [row["count"] for row in ordered.groupBy(scan.BUCKET).count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 3 * 4000 / len(sizes)
+    totals = {r["kafka_offset"]: r["total_good"] for r in sequences.production_totals(ordered).collect()}
+    assert totals == {i: i + 1 for i in range(4000)}
+
+
+def test_composed_steps_follow_the_fold():
+    draw = np.random.default_rng(1)
+    a, b = draw.choice([0.8, 0.95, 1.0], 5000), draw.random(5000) / 5
+    q, expected = 0.7, []
+    for factor, term in zip(a, b):
+        q = factor * q + term
+        expected.append(q)
+    big_a, big_b = sequences.composed(a, b)
+    assert np.allclose(big_a * 0.7 + big_b, expected, rtol=1e-12)
 
 
 def _raw(spark, payloads, topic="factory/machines/M/telemetry"):
@@ -208,3 +226,11 @@ def test_envelope_with_repeated_key(spark):
     msg = json.loads(ingest.enrich_envelope(raw, "b1").collect()[0]["message"])
     assert msg["machine_id"] == "B" and msg["mqtt_topic"] == "factory/machines/M/telemetry"
     assert msg["n"] == 1.5 and msg["bridge_id"] == "b1" and jobs is not None
+
+
+def test_envelope_with_repeated_nested_key(spark):
+    # A made-up message whose nested object repeats a key, and one without any field.
+    raw = _raw(spark, ['{"a": {"k": 1, "k": 2}, "n": 1.50} ', " { } "])
+    nested, empty = (json.loads(r["message"]) for r in ingest.enrich_envelope(raw, "b1").orderBy("kafka_offset").collect())
+    assert nested["a"] == {"k": 2} and nested["n"] == 1.5
+    assert nested["bridge_id"] == empty["bridge_id"] == "b1" and len(empty) == 3

@@ -12,7 +12,7 @@ import pytest
 
 from compare import spark_rows, _close, _key
 from plantmetrics import jobs
-from plantmetrics.operators import rollup, sequences
+from plantmetrics.operators import rollup, scrap, sequences
 from plantmetrics.schemas import RECORD_KEY, TELEMETRY_RAW_SCHEMA
 from plantmetrics.sources import read_telemetry_stream
 from plantmetrics.streaming import pipelines, sinks
@@ -213,3 +213,22 @@ def test_merged_kpi_stream_within_ten_percent_over_batches(spark, sf001, landed_
         assert abs(r["active_machines"] - e["active_machines"]) <= 0.1 * e["active_machines"]
         assert r["total_alarms"] == e["total_alarms"] and r["availability_percentage"] == e["availability_percentage"]
         assert r["total_production_estimate"] == e["total_production_estimate"]
+
+
+def test_pipeline_writes_to_given_targets(spark, landed_in_parts):
+    """Metrics and scrap events go where the caller says; a batch handed over twice counts once."""
+    base = tempfile.mkdtemp(prefix="targets-")
+
+    def twice(path):
+        write = sinks.append_sink(path)
+        return lambda df, batch_id: [write(df, batch_id) for _ in range(2)]
+
+    started = pipelines.run_pipeline(spark, read_telemetry_stream(spark, landed_in_parts, max_files_per_trigger=2), base, None, None,
+                                     metrics=twice(f"{base}/elsewhere/metrics"), scrap_events=twice(f"{base}/elsewhere/scrap"))
+    for query in started.values():
+        query.awaitTermination()
+    readings = jobs.readings(spark, landed_in_parts)
+    metrics, events = rollup.machine_metrics(readings), scrap.scrap_events(readings)
+    _same(sinks.read_upserted(spark, f"{base}/elsewhere/metrics", metrics.schema, pipelines.METRICS_KEY), metrics)
+    _same(sinks.read_appended(spark, f"{base}/elsewhere/scrap", events.schema), events)
+    assert not sinks.path_exists(spark, f"{base}/machine_metrics_5min/table")
