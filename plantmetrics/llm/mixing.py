@@ -109,9 +109,9 @@ def mix(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), ramps: Seque
     """The documents of the mix in training order, each as often as it is taken, with their own columns.
 
     Needs ``doc_id`` to identify a document; rows that share one are all taken as
-    often as the plan says for any of them. Rows without ``doc_id`` are left out.
+    often as the earliest of them. Rows without ``doc_id`` are left out.
     """
-    plan = plan_mix(documents, weights, ramps, repeats).groupBy("doc_id").agg(F.first("positions").alias("positions"))
+    plan = plan_mix(documents, weights, ramps, repeats).groupBy("doc_id").agg(F.min("positions").alias("positions"))
     whole = documents.select("doc_id", F.struct(*documents.columns).alias("document"))
     copies = whole.join(plan, "doc_id").select("document", F.explode("positions").alias("position"), "doc_id")
     return copies.orderBy("position", "doc_id").select("document.*")
