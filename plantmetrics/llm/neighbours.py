@@ -1,34 +1,27 @@
-"""Nearest neighbours by inner product with a neighbour graph grown by NN-descent.
+"""Nearest neighbours by inner product, found by comparing every query with every vector.
 
-Every vector keeps a list of near ones. In each round the vectors on a list, and those
-whose lists hold the same vector, are introduced to each other: a neighbour of a
-neighbour is likely a neighbour. Searches walk the finished graph greedily, always
-looking at the lists of the best vectors found so far.
-
-Joins carry vectors as bytes, a scale and one small number per component. Results are
-measured again on the original vectors.
+Queries are sent out in groups of bounded size. Each task multiplies a group with its
+vectors as matrices and keeps the best of each query; the lists of all tasks are then
+merged. Nothing is left to chance: outliers, tight groups and evenly spread vectors all
+get their true neighbours. The work grows with the number of queries times vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from plantmetrics.session import allow_checkpoints
 
-#: Length of a vector's list, vectors introduced to each other at once, and how many of them one may take from there.
-NEAR, MEETING, TAKEN = 32, 128, 8
-#: Most rounds, and the share of changed list entries at which they end.
-ROUNDS, SETTLED = 6, 0.02
-#: Lists looked at in each step of a search, steps, and vectors kept for the exact measure.
-LOOKED, STEPS, KEPT = 24, 3, 64
+#: Queries sent out at once, and queries and vectors multiplied at once.
+QUERIES_AT_ONCE, ROWS, COLUMNS = 65_536, 512, 4096
 
-FOUND = "array<struct<score:float,id:bigint>>"
+FOUND = "array<struct<below:double,id:bigint>>"
 
 
 def usable(vector: Column) -> Column:
@@ -37,142 +30,82 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-@F.arrow_udf(BinaryType())
-def packed(vectors: pa.Array) -> pa.Array:
-    """A vector as the bytes of its scale and of its components as whole numbers up to 127."""
-    codes = []
-    for vector in vectors:
-        parts = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
-        scale = np.abs(parts).max() / 127
-        codes.append(np.float32(scale).tobytes() + np.rint(parts / scale).astype(np.int8).tobytes())
-    return pa.array(codes, pa.binary())
-
-
-def unpacked(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Components and scale, one row per code. Products of rows don't depend on their order."""
-    rows = np.stack([np.frombuffer(code.as_buffer(), np.uint8) for code in codes])
-    return rows[:, 4:].view(np.int8).astype(np.float32), np.ascontiguousarray(rows[:, :4]).view(np.float32)
-
-
-def _introduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each vector of a meeting the best others that beat the last one on its list."""
-    kind = pa.list_(pa.struct([("score", pa.float32()), ("id", pa.int64())]))
-    for batch in batches:
-        ids, found = [], []
-        for meeting in batch.column(0):
-            rows = meeting.values
-            own = rows.field("id").to_numpy()
-            parts, scales = unpacked(rows.field("code"))
-            scores = (parts @ parts.T) * (scales * scales.T)
-            np.fill_diagonal(scores, -np.inf)
-            best = np.argpartition(-scores, min(TAKEN, len(own) - 1), axis=1)[:, :TAKEN]
-            values = np.take_along_axis(scores, best, axis=1)
-            better = values > rows.field("worst").to_numpy()[:, None]
-            for at in np.flatnonzero(better.any(axis=1)):
-                ids.append(own[at])
-                found.append([{"score": s, "id": i} for s, i in zip(values[at][better[at]].tolist(), own[best[at][better[at]]].tolist())])
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, kind)], ["id", "found"])
-
-
-def introduce(meetings: DataFrame, cards: DataFrame, turn: int) -> DataFrame:
-    """Lists of better neighbours from rows of ``meeting`` and ``id``.
-
-    ``cards`` holds ``id``, ``code`` and ``worst``. A large meeting is split at random,
-    differently for each meeting and ``turn``, so that no task holds more than about ``MEETING``.
-    """
-    sizes = meetings.groupBy("meeting").agg(F.ceil(F.count("*") / MEETING).alias("tables"))
-    seated = meetings.join(sizes, "meeting").withColumn("table", F.pmod(F.hash("id", "meeting", F.lit(turn)), F.col("tables")))
-    groups = (seated.join(cards, "id").groupBy("meeting", "table")
-              .agg(F.collect_list(F.struct("id", "code", "worst")).alias("members")).where(F.size("members") > 1))
-    return groups.select("members").mapInArrow(_introduced, f"id long, found {FOUND}")
-
-
-def best(lists: Column, most: int) -> Column:
-    """The ``most`` highest different entries of an array of arrays."""
-    return F.slice(F.sort_array(F.array_distinct(F.flatten(lists)), asc=False), 1, most)
+def matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows in double precision."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1 if len(vectors) else 0)
 
 
-def neighbour_graph(codes: DataFrame, seed: int = 1) -> DataFrame:
-    """``id`` and ``near``, the list of near vectors with their scores, for rows of ``id``, ``code`` and ``vector``.
+def _candidates(own: np.ndarray, others: np.ndarray, last: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, vector and product of all pairs that may be among a query's best, given the last product on its list.
 
-    Vectors first meet where they lie on the same side of random planes.
+    A matrix product's rounding depends on where a vector stands, so pairs within its
+    error are kept and all are measured again, component by component in order.
     """
-    count, width = codes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    planes = max(1, int(np.log2(max(2, count / MEETING))))
-    draw = np.random.default_rng(seed)
-    normals = draw.normal(size=(4, planes, width)).round(4)
-
-    @F.arrow_udf("array<bigint>")
-    def sides(vectors: pa.Array) -> pa.Array:
-        rows = np.stack([vector.values.to_numpy(zero_copy_only=False) for vector in vectors])
-        cells = (np.einsum("tpw,rw->rtp", normals[:, :, :rows.shape[1]], rows) > 0) @ (1 << np.arange(planes))
-        return pa.array((cells + (np.arange(4) << 48)).tolist(), pa.list_(pa.int64()))
-
-    cards = codes.select("id", "code", F.lit(float("-inf")).cast("float").alias("worst"))
-    graph, total = codes.select("id", F.array().cast(FOUND).alias("near")), None
-    meetings = codes.select(F.explode(sides("vector")).alias("meeting"), "id")
-    for turn in range(ROUNDS):
-        found = introduce(meetings, cards, turn).groupBy("id").agg(F.collect_list("found").alias("found"))
-        merged = graph.join(found, "id", "left").withColumn("now", best(F.concat(F.array("near"), F.coalesce("found", F.array())), NEAR))
-        graph = merged.select("id", F.col("now").alias("near"), F.size(F.array_except("now", "near")).alias("changed")).checkpoint()
-        changed, total = graph.agg(F.coalesce(F.sum("changed"), F.lit(0)), F.coalesce(F.sum(F.size("near")), F.lit(0))).first()
-        graph = graph.select("id", "near")
-        if changed <= SETTLED * total:
-            break
-        last = F.when(F.size("near") >= NEAR, F.element_at("near", -1)["score"]).otherwise(F.lit(float("-inf")).cast("float"))
-        cards = codes.select("id", "code").join(graph.select("id", last.alias("worst")), "id")
-        links = graph.select("id", F.explode("near.id").alias("other"))
-        meetings = links.select(F.col("id").alias("meeting"), F.col("other").alias("id")).union(links.select("other", "id")).distinct()
-    return graph
-
-
-def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scores of the vectors that a search looks at."""
-    kind = pa.list_(pa.struct([("score", pa.float32()), ("id", pa.int64())]))
-    for batch in batches:
-        found = []
-        for code, others in zip(batch.column(1), batch.column(2)):
-            parts, scales = unpacked(others.values.field("code"))
-            own, scale = unpacked([code])
-            scores = ((parts @ own[0]) * (scales[:, 0] * scale[0, 0]))
-            top = np.argsort(-scores)[:KEPT]
-            ids = others.values.field("id").to_numpy()
-            found.append([{"score": s, "id": i} for s, i in zip(scores[top].tolist(), ids[top].tolist())])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["query", "found"])
-
-
-def search(queries: DataFrame, graph: DataFrame, codes: DataFrame) -> DataFrame:
-    """``query`` and ``found``, the best vectors that a greedy walk from each query's own list meets.
-
-    ``queries`` holds ids of vectors in the graph. Each step looks at the lists of the
-    best vectors not yet looked at, and ends the walk of queries that have none.
+    rough = own @ others.T
+    error = 1e-15 * own.shape[1] * np.linalg.norm(own, axis=1) * np.linalg.norm(others, axis=1).max()
+    near = rough >= (last - error)[:, None]
+    if len(others) > most and np.count_nonzero(near) > 4 * most * len(own):
+        near &= rough >= (np.partition(rough, -most, axis=1)[:, -most] - 2 * error)[:, None]
+    query, vector = np.nonzero(near)
+    product = np.zeros(len(query))
+    for a, b in zip(own.T, others.T):
+        product += a[query] * b[vector]
+    return query, vector, product
+
+
+def _best_of_task(ids: np.ndarray, queries: np.ndarray, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lists for each query the ``most`` best of a task's vectors, ties to the smaller id."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        below, found = np.full((len(ids), most), np.inf), np.full((len(ids), most), -1)
+        for batch in batches:
+            names, vectors = batch.column(0).to_numpy(), matrix(batch.column(1))
+            for start in range(0, len(names), COLUMNS):
+                others, other_names = vectors[start:start + COLUMNS], names[start:start + COLUMNS]
+                for at in range(0, len(ids), ROWS):
+                    part = slice(at, at + ROWS)
+                    query, vector, product = _candidates(queries[part], others, -below[part, -1], most)
+                    rows = np.concatenate([np.repeat(np.arange(len(below[part])), most), query])
+                    scores = np.concatenate([below[part].ravel(), -product])
+                    entries = np.concatenate([found[part].ravel(), other_names[vector]])
+                    order = np.lexsort((entries, scores, rows))
+                    starts = np.searchsorted(rows[order], np.arange(len(below[part])))
+                    kept = order[starts[:, None] + np.arange(most)]
+                    below[part], found[part] = scores[kept], entries[kept]
+        filled = below < np.inf
+        if filled.any():
+            ends = np.concatenate([[0], np.cumsum(filled.sum(axis=1))]).astype(np.int32)
+            entries = pa.StructArray.from_arrays([pa.array(below[filled]), pa.array(found[filled])], ["below", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(pa.array(ends), entries)], ["query", "found"])
+
+    return scan
+
+
+def nearest_points(points: DataFrame, queries: DataFrame, most: int, at_once: int = QUERIES_AT_ONCE) -> DataFrame:
+    """``query`` and ``found``, the ``most`` points with the largest product, for every ``id`` of ``queries``.
+
+    ``points`` holds ``id`` and ``vector``. About ``at_once`` queries pass through the driver at a time.
     """
-    walk = (queries.join(graph, "id").select(F.col("id").alias("query"), F.col("near").alias("found"), F.array("id").alias("looked")))
-    packs = codes.select("id", "code")
-    for _ in range(STEPS):
-        fresh = F.slice(F.filter("found", lambda x: ~F.array_contains("looked", x["id"])), 1, LOOKED)["id"]
-        walk = walk.withColumn("next", fresh)
-        asked = walk.select("query", F.explode("next").alias("id"))
-        offered = asked.join(graph, "id").select("query", F.explode("near.id").alias("id")).distinct()
-        scored = (offered.join(packs, "id").groupBy("query").agg(F.collect_list(F.struct("id", "code")).alias("others"))
-                  .join(packs.withColumnRenamed("id", "query"), "query").select("query", "code", "others")
-                  .mapInArrow(_closest, f"query long, found {FOUND}").withColumnRenamed("found", "more"))
-        walk = (walk.join(scored, "query", "left")
-                .select("query", best(F.array("found", F.coalesce("more", F.array())), KEPT).alias("found"),
-                        F.concat("looked", "next").alias("looked")).checkpoint())
-    return walk.select("query", "found")
+    groups = max(1, -(-queries.count() // at_once))
+    asked = queries.join(points, "id").select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"))
+    results = []
+    for group in range(groups):
+        some = asked.where(F.col("group") == group).select("id", "vector").toArrow()
+        if len(some) or not results:
+            scan = _best_of_task(some["id"].to_numpy(), matrix(some["vector"].combine_chunks()), most)
+            lists = points.select("id", "vector").mapInArrow(scan, f"query long, found {FOUND}")
+            merged = F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, most)
+            results.append(lists.groupBy("query").agg(merged.alias("found")).checkpoint())
+    return reduce(DataFrame.union, results)
 
 
 def nearest(vectors: DataFrame, queries: Column, count: int = 20) -> DataFrame:
-    """The ``count`` nearest other vectors of every query by largest inner product.
+    """The ``count`` nearest other vectors of every query by largest inner product, or all others if there are fewer.
 
     Takes ``vec_id`` and ``embedding`` of one length; ``queries`` is a condition on
     ``vec_id``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, in
-    double precision on the original vectors, ties to the smaller id. Null and zero
-    vectors and those with null or non-finite components take no part. Equal vectors
-    are one point of the graph, which remembers the ``count + 1`` smallest ids; more
-    can't be among anyone's nearest. The search is meant for vectors of similar length:
-    a few much longer ones would fill everybody's lists.
+    double precision, ties to the smaller id. Null and zero vectors and those with null
+    or non-finite components take no part. Equal vectors are compared once, as a point
+    that remembers their ``count + 1`` smallest ids; more can't be among anyone's nearest.
     """
     allow_checkpoints(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding").where(usable(F.col("embedding")))
@@ -180,16 +113,11 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 20) -> DataFrame:
     points = (rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count + 1)
               .groupBy(F.col("embedding").alias("vector")).agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
               .select(F.element_at("ids", 1).alias("id"), "vector", "ids").checkpoint())
-    codes = points.select("id", "vector", packed("vector").alias("code")).checkpoint()
-    graph = neighbour_graph(codes)
     asked = (rows.where(queries).join(points.select("id", F.col("vector").alias("embedding")), "embedding")
              .select(F.col("vec_id").alias("query_id"), "id").checkpoint())
-    found = search(asked.select("id").distinct(), graph, codes)
-    pairs = found.select("query", F.explode(F.array_union(F.array("query"), "found.id")).alias("id"))
-    own = points.select(F.col("id").alias("query"), F.col("vector").alias("own"))
-    product = F.aggregate(F.zip_with("own", "vector", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda s, x: s + x)
-    entries = F.transform("ids", lambda i: F.struct((-F.col("product")).alias("below"), i.alias("vec_id")))
-    listed = (pairs.join(points, "id").join(own, "query").withColumn("product", product)
+    found = nearest_points(points, asked.select("id").distinct(), count + 1)
+    entries = F.transform("ids", lambda i: F.struct("below", i.alias("vec_id")))
+    listed = (found.select("query", F.inline("found")).join(points.select("id", "ids"), "id")
               .groupBy(F.col("query").alias("id")).agg(F.slice(F.array_sort(F.flatten(F.collect_list(entries))), 1, count + 1).alias("all")))
     others = F.slice(F.filter("all", lambda x: x["vec_id"] != F.col("query_id")), 1, count)
     return (asked.join(listed, "id").select("query_id", F.posexplode(others).alias("at", "entry"))

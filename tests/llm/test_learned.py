@@ -58,6 +58,17 @@ def test_neighbours_equal_exact_search(spark):
     assert neighbours.nearest(table.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_outliers_and_small_groups_have_neighbours(spark):
+    """Vectors far from a tight cone, and two opposite ones, still get all the neighbours there are."""
+    draw = np.random.default_rng(5)
+    cone = np.eye(16)[0] + 0.01 * draw.normal(size=(3000, 16))
+    points = np.concatenate([cone, draw.normal(size=(40, 16))])
+    opposite = np.concatenate([np.eye(16)[:1] + 0.01 * draw.normal(size=(10, 16)), -np.eye(16)[:1] + 0.01 * draw.normal(size=(10, 16))])
+    for rows, asked, expected in ((points, F.col("vec_id") >= 3000, 40 * 20), (opposite, F.lit(True), 20 * 19), (np.array([[1.0], [-1.0]]), F.lit(True), 2)):
+        table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<float>")
+        assert neighbours.nearest(table, asked).count() == expected
+
+
 def test_recall_on_given_vectors(spark, sf01):
     rows = spark.read.parquet(f"{sf01}/embeddings.parquet").orderBy("vec_id").collect()
     ids, matrix = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], float)
