@@ -44,13 +44,17 @@ class PageBlocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = [("", 0)]  # tag, and part: 1 main text, -1 beside it, 0 unnamed
+        # Tag; part: 1 main text, 0 unnamed, below 0 the number of parts beside the text around it; and the article that
+        # stands inside such a part, counted from 1, or 0.
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.enclosed = 0
         self.unread = ""
         self.pieces: list[str] = []
         self.linked, self.in_link = 0, False
         self.texts: list[str] = []
         self.vectors: list[np.ndarray] = []
         self.parts: list[int] = []
+        self.articles: list[int] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unread:
@@ -66,7 +70,10 @@ class PageBlocks(HTMLParser):
             if self.open[-1][0] == "p" or self.open[-1][0] == tag in ("li", "tr", "td", "dt", "dd"):
                 self.open.pop()  # these end where the next one begins
             if tag not in VOID:
-                self.open.append((tag, self.part(tag, attrs)))
+                around, article = self.open[-1][1:]
+                if tag in MAIN_TAGS and around < 0:
+                    article = self.enclosed = self.enclosed + 1
+                self.open.append((tag, self.part(tag, attrs), article))
 
     def part(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         named = {word for name, value in attrs if name in ("class", "id", "role") for word in re.split(r"[^a-z]+", (value or "").lower())}
@@ -74,8 +81,8 @@ class PageBlocks(HTMLParser):
         if tag == "header" and around > 0 and not named & ASIDE_WORDS - {"header"}:
             return around  # an article's own heading
         if tag in ASIDE_TAGS or named & ASIDE_WORDS and tag not in ("body", "html") and tag not in MAIN_TAGS:
-            return -1
-        return 1 if around >= 0 and (tag in MAIN_TAGS or named & MAIN_WORDS) else around
+            return min(around, 0) - 1
+        return 1 if tag in MAIN_TAGS or around >= 0 and named & MAIN_WORDS else around
 
     def handle_endtag(self, tag: str) -> None:
         if self.unread:
@@ -97,11 +104,10 @@ class PageBlocks(HTMLParser):
         words = "".join(self.pieces).split()
         if words:
             text = " ".join(words)
-            tag, part = self.open[-1]
+            tag, part, article = self.open[-1]
             vector = np.zeros(FEATURES)
-            vector[0], vector[1] = part > 0, part < 0
             vector[2], vector[3], vector[4] = tag[:1] == "h" and tag[1:].isdigit(), tag == "p", tag == "li"
-            for name, _ in self.open[1:]:
+            for name, *_ in self.open[1:]:
                 vector[5 + crc32(name.encode()) % PATH] += 0.3
             hashed = np.bincount([crc32(word.encode("utf-8", "replace")) % WORDS for word in words], minlength=WORDS)
             vector[5 + PATH:5 + PATH + WORDS] = hashed / len(words)
@@ -109,14 +115,28 @@ class PageBlocks(HTMLParser):
             self.texts.append(text)
             self.vectors.append(vector)
             self.parts.append(part)
+            self.articles.append(article)
         self.pieces, self.linked = [], 0
 
+    def settle_parts(self) -> None:
+        """Decides on articles inside a part beside the text, such as a form around the whole page.
+
+        One that holds most of the text is main text; text in further parts beside it doesn't count.
+        """
+        sizes = [len(text) if part > -2 else 0 for text, part in zip(self.texts, self.parts)]
+        held = np.bincount(self.articles, sizes, self.enclosed + 1)
+        for i, (part, article) in enumerate(zip(self.parts, self.articles)):
+            self.parts[i] = -1 if part < 0 or article and 2 * held[article] <= held.sum() else part
+            self.vectors[i][:2] = self.parts[i] > 0, self.parts[i] < 0
+
     @classmethod
     def of(cls, html: str) -> PageBlocks:
         page = cls()
         page.feed(html)
         page.close()
         page.end_block()
+        if page.texts:
+            page.settle_parts()
         return page
 
 

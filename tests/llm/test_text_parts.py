@@ -61,3 +61,16 @@ def test_main_text_of_given_and_odd_pages(spark, sf001):
     assert text[1] == "A & B\nFirst part of it.\nSecond part." and text[2] == text[3] == ""
     none = main_text.fit_labeller(odd.limit(0))
     assert odd.where("page_id = 1").select(main_text.main_text(F.col("html"), none)).first()[0].startswith("Site\n")
+
+
+def test_article_inside_a_part_around_the_whole_page(spark, sf001):
+    """A form or a layout named after its sidebar may hold the article; comments that are articles stay out."""
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").orderBy("page_id").limit(50)
+    labeller = main_text.fit_labeller(pages)
+    texts = lambda html: [row.text for row in pages.select("page_id", main_text.main_text(html, labeller).alias("text")).orderBy("page_id").collect()]
+    plain = texts(F.col("html"))
+    assert all(plain)
+    for start, end in (("<form>", "</form>"), ('<div class="has-sidebar">', "</div>")):
+        assert texts(F.replace(F.replace("html", F.lit("<body>"), F.lit("<body>" + start)), F.lit("</body>"), F.lit(end + "</body>"))) == plain
+    comment = '<div class="comments"><article><p>Me too.</p></article></div>'
+    assert texts(F.replace("html", F.lit("</body>"), F.lit(comment + "</body>"))) == plain
