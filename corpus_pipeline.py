@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents of which a twentieth or more is benchmark text."""
-    found = decontaminate.benchmark_words(F.col("text"), read_table(spark, sf_dir, "benchmark"))
-    return docs.where(~decontaminate.is_contaminated(found))
+    found = decontaminate.with_benchmark_words(docs, read_table(spark, sf_dir, "benchmark"))
+    return found.where(~decontaminate.is_contaminated(F.col("found"))).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,11 +10,15 @@ beginning are compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantmetrics.session import allow_checkpoints
+
 #: Patterns sent to the executors at once; a larger benchmark is searched for in several passes.
 PATTERNS_AT_ONCE = 200_000
 FOUND = "struct<n_words:bigint,spans:array<struct<first:bigint,last:bigint>>,items:array<string>>"
@@ -115,34 +119,51 @@ def _search_pass(items: list) -> Column:
     return search
 
 
-def benchmark_passes(benchmark: DataFrame, length: int, at_once: int) -> Iterator[list]:
-    """The benchmark's items with their windows, in lists of at most about ``at_once`` windows."""
+def benchmark_passes(benchmark: DataFrame, length: int, at_once: int) -> Iterator[tuple[list, bool]]:
+    """The benchmark's items with their windows, in lists of at most ``at_once`` windows, and whether more follow."""
     passed, count = [], 0
     for row in benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").toLocalIterator():
-        windows = list(windows_of(words_of(row.text.encode() if row.text else None), length))
-        if passed and count + len(windows) > at_once:
-            yield passed
-            passed, count = [], 0
-        passed.append((row.item_id, windows))
-        count += len(windows)
-    yield passed
+        windows = windows_of(words_of(row.text.encode() if row.text else None), length)
+        while some := list(islice(windows, at_once - count)):
+            passed.append((row.item_id, some))
+            count += len(some)
+            if count == at_once:
+                yield passed, True
+                passed, count = [], 0
+    yield passed, False
 
 
-def benchmark_words(text: Column, benchmark: DataFrame, length: int = 13, at_once: int = PATTERNS_AT_ONCE) -> Column:
-    """Which words of a text stand in windows of ``length`` consecutive words of benchmark items.
+def with_benchmark_words(documents: DataFrame, benchmark: DataFrame, length: int = 13, at_once: int = PATTERNS_AT_ONCE) -> DataFrame:
+    """Adds ``found``: which words of ``text`` stand in windows of ``length`` consecutive words of benchmark items.
 
     ``benchmark`` has ``item_id`` and ``text``; an item of fewer words is one window,
-    and null or wordless items have none. The result is a struct: ``n_words``;
+    and null or wordless items have none. ``found`` is a struct: ``n_words``;
     ``spans``, the first and last word of each hit stretch, counted from 0; ``items``,
     the ids of the items found as sorted strings (an item without id still marks
-    words). A null text has no words. The benchmark is read on the driver and sent
-    out in passes of bounded size; each pass adds to what the ones before found, in
-    the same stage and without a shuffle.
+    words). A null text has no words.
+
+    The benchmark is read on the driver and sent out in passes of bounded size. Each
+    pass but the last writes its hits into the session's checkpoint folder before the
+    next one starts, so that no task holds more than one. Hits are kept by the text's
+    digest: equal texts have equal hits, whatever the ids of their documents.
     """
-    found = F.lit(None).cast(FOUND)
-    for items in benchmark_passes(benchmark, length, at_once):
-        found = _search_pass(items)(text, found)
-    return found
+    nothing, digest, hits = F.lit(None).cast(FOUND), F.sha2("text", 256), []
+    for items, more in benchmark_passes(benchmark, length, at_once):
+        search = _search_pass(items)
+        del items
+        if more:
+            allow_checkpoints(documents.sparkSession)
+            # Called nondeterministic, the search isn't repeated for the filter.
+            found = documents.select(digest.alias("digest"), search.asNondeterministic()(F.col("text"), nothing).alias("found"))
+            hits.append(found.where(F.size("found.spans") > 0).dropDuplicates(["digest"]).checkpoint())
+            del search
+    if not hits:
+        return documents.withColumn("found", search(F.col("text"), nothing))
+    earlier = F.struct(F.first("found.n_words").alias("n_words"), F.flatten(F.collect_list("found.spans")).alias("spans"),
+                       F.flatten(F.collect_list("found.items")).alias("items"))
+    merged = reduce(DataFrame.union, hits).groupBy("digest").agg(earlier.alias("earlier"))
+    joined = documents.withColumn("digest", digest).join(merged, "digest", "left")
+    return joined.select(*documents.columns, search(F.col("text"), F.col("earlier")).alias("found"))
 
 
 def hit_words(found: Column) -> Column:
@@ -156,6 +177,6 @@ def is_contaminated(found: Column) -> Column:
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
-    """``doc_id``, ``found`` (see :func:`benchmark_words`), ``n_hit`` and ``contaminated`` of every document."""
-    found = documents.select("doc_id", benchmark_words(F.col("text"), benchmark, length).alias("found"))
-    return found.select("*", hit_words(F.col("found")).alias("n_hit"), is_contaminated(F.col("found")).alias("contaminated"))
+    """``doc_id``, ``found`` (see :func:`with_benchmark_words`), ``n_hit`` and ``contaminated`` of every document."""
+    found = with_benchmark_words(documents.select("doc_id", "text"), benchmark, length)
+    return found.select("doc_id", "found", hit_words(F.col("found")).alias("n_hit"), is_contaminated(F.col("found")).alias("contaminated"))
