@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantmetrics.llm import (
-    decontaminate, main_text, mixing, neighbours, passages, quality, secrets, sharding, simhash, toxicity,
+    decontaminate, divergence, main_text, mixing, neighbours, passages, quality, secrets, sharding, simhash, toxicity, vector_codes,
+    warc,
 )
+from plantmetrics.session import run_dir
 from plantmetrics.sources.tables import read_table
 
 
@@ -86,3 +88,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     first = F.when(F.size("positions") > 0, F.element_at("positions", 1))
     return (plan.select("doc_id", "size", "source_size", "target", "taken", F.array_min(F.array(first)).alias("first_due"))
             .orderBy(F.col("first_due").asc_nulls_last(), "doc_id"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of 16 bytes for every complete vector, how far it is from the vector, and the digest of the codebooks."""
+    coded, books = vector_codes.vector_codes(read_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    return coded.select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it stands in web archives that are written and read back: payload, and whether it repeats another's."""
+    archives = run_dir(spark, "web-archives")
+    warc.write_archives(read_table(spark, folder, "pages").withColumnRenamed("page_id", "capture_id"), archives)
+    captures = warc.transactions(warc.read_records(spark, archives)).select(
+        F.col("metadata.fields")["capture-id"].cast("long").alias("capture_id"), "type", "payload_bytes", "payload_digest")
+    return warc.with_originals(captures).select(
+        F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that set each source of a language apart, and how far it is from the other sources."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
