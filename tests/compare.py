@@ -14,6 +14,11 @@ TABLES = ("telemetry_raw", "metrics_5min", "production_scrap", "machine_alerts",
           "oee_factors")
 
 
+def data_dir(name: str) -> str:
+    """Folder of one set of test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same, duck
+from compare import assert_same, data_dir, duck
 from plantmetrics import jobs
 from plantmetrics.operators import derive_sql, ingest_sql, rollup_sql, scrap_sql, sequences_sql, stored_sql
 from plantmetrics.plans import views_sql
@@ -92,8 +92,6 @@ CASES = {
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(spark, name, folder_name):
-    from conftest import data_dir
-
     folder = data_dir(folder_name)
     job, sql = CASES[name]
     con = duck(folder)
@@ -103,8 +101,6 @@ def test_matches_duckdb(spark, name, folder_name):
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_alerts_match_duckdb_apart_from_wording(spark, folder_name):
     """The alert message's wording is free, so the rows are compared without it."""
-    from conftest import data_dir
-
     folder = data_dir(folder_name)
     alerts = jobs.machine_alerts_from_readings(spark, folder)
     assert alerts.where("alert_message IS NULL OR alert_message = ''").count() == 0
