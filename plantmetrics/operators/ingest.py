@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from plantmetrics.schemas import (
-    CORRUPT_COLUMN,
     RAW_JSON_SCHEMA,
     READING_COLUMNS,
     READING_FIELDS,
@@ -31,6 +31,14 @@ _INT_TEXT = r"^([+-]?\d+)(\.\d*)?$"
 # Decimal or exponent notation for doubles.
 _DOUBLE_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+# A number outside of quotes that ends a value, with all that stands before it since the last one.
+_BARE_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])')
+
+# A number that the JSON parser would write in another way: with an exponent, many digits or a last 0 after the point.
+_REWRITTEN = (r"[0-9][eE][+-]?+[0-9]"
+              r"|\.(?:000[0-9]*+|[0-9]{15,}+|[0-9]++(?<=[0-9]0)|(?<=[0-9]{8}\.)[0-9]++)\s*+[,}\]]")
+
 _TRUE_WORDS = ["t", "true", "y", "yes", "1"]
 _FALSE_WORDS = ["f", "false", "n", "no", "0"]
 
@@ -84,15 +92,26 @@ def decode_payload(raw: DataFrame) -> DataFrame:
     return raw.withColumn("text", F.col("value").cast("string"))
 
 
-def is_one_object(text: Column) -> Column:
-    """Whether a text is exactly one JSON object, by the letter of the format.
+def with_object(texts: DataFrame) -> DataFrame:
+    """Adds ``_object``, the fields of a ``text`` that is exactly one JSON object, as written; NULL for any other text.
+
+    The text is read as the only element of a list, beside a second, empty list. Text that
+    follows the object breaks the format, ends the outer object early, or adds an element or a list;
+    so one parse tells both the fields and that there is nothing else. The second list is
+    named by the text's hash, a name that the text itself can't hold.
 
-    Read as the only element of an array, an object followed by anything else, single
-    quotes and ``NaN`` don't parse. Only the braces are of interest, so no field is kept.
+    The parser would rewrite bare numbers (``1e3`` as ``1000.0``, ``2.10`` as ``2.1``). Where
+    that matters, which is in few messages, numbers are quoted first.
     """
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<machine_id:string>>",
+    end = F.xxhash64("text").cast("string")
+    as_written = F.when(F.col("text").rlike(_REWRITTEN), F.regexp_replace("text", _BARE_NUMBER, '$1"$2"')).otherwise(F.col("text"))
+    wrapped = F.concat(F.lit('{"message":['), as_written, F.lit('],"'), end, F.lit('":[]}'))
+    lists = F.from_json(wrapped, T.MapType(T.StringType(), T.ArrayType(RAW_JSON_SCHEMA)),
                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return text.rlike(r"^\s*\{") & F.coalesce((F.size(alone) == 1) & F.element_at(alone, 1).isNotNull(), F.lit(False))
+    alone = (F.size("_lists") == 2) & (F.size(F.col("_lists")["message"]) == 1) & (F.size(F.col("_lists")[end]) == 0)
+    # The parse is a column of its own, which keeps Spark from repeating it for each use.
+    return (texts.withColumn("_lists", lists)
+            .withColumn("_object", F.when(alone, F.get(F.col("_lists")["message"], F.lit(0)))).drop("_lists"))
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
@@ -100,14 +119,11 @@ def parse_records(raw: DataFrame) -> DataFrame:
 
     Records are not yet de-duplicated by their key.
     """
-    decoded = decode_payload(raw)
     text = F.col("text")
     empty = text.isNull() | text.rlike(r"^\s*$")
-    parsed = F.from_json(text, RAW_JSON_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    with_json = decoded.withColumn("_j", parsed)
-    is_object = is_one_object(text) & F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT_COLUMN}").isNull()
-    typed = [_CONVERTERS[kind](F.col(f"_j.{name}")).alias(name) for name, kind in READING_FIELDS]
-    staged = with_json.select(*raw.columns, "text", is_object.alias("_is_object"), empty.alias("_empty"), *typed)
+    with_json = with_object(decode_payload(raw))
+    typed = [_CONVERTERS[kind](F.col(f"_object.{name}")).alias(name) for name, kind in READING_FIELDS]
+    staged = with_json.select(*raw.columns, "text", F.col("_object").isNotNull().alias("_is_object"), empty.alias("_empty"), *typed)
     reason = (F.when(F.col("_empty"), F.lit(REJECT_EMPTY))
               .when(~F.col("_is_object"), F.lit(REJECT_NOT_OBJECT))
               .when(F.col("machine_id").isNull() | F.col("timestamp").isNull(), F.lit(REJECT_MISSING_KEY)))

@@ -49,13 +49,8 @@ RECORD_KEY = ["kafka_partition", "kafka_offset"]
 # Order of readings within a machine: event time, then the record position.
 READING_ORDER = ["timestamp", "kafka_partition", "kafka_offset"]
 
-# Raw text schema used by the JSON parser; the extra column receives
-# any text that is not one well-formed JSON value.
-CORRUPT_COLUMN = "_corrupt_record"
-RAW_JSON_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name, _ in READING_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-)
+# Schema by which the JSON parser reads a message: every field as text.
+RAW_JSON_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name, _ in READING_FIELDS])
 
 TELEMETRY_RAW_SCHEMA = T.StructType(
     [

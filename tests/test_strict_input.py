@@ -20,11 +20,28 @@ def parsed(spark, texts):
 def test_only_one_strict_object_is_a_message(spark):
     good = "{" + KEYS + 'Z"}'
     rows = parsed(spark, [good, f" {good}\n", good + " more", good + good, good + "}", good.replace('"', "'"), f"{good}, {good}",
-                          "{" + KEYS + 'Z", "oee": NaN}', f"[{good}]", "{" + KEYS + 'Z", "oee": 1.50, "x": {"y": [1]}}'])
+                          "{" + KEYS + 'Z", "oee": NaN}', f"[{good}]", "{" + KEYS + 'Z", "oee": 1.50, "x": {"y": [1]}}',
+                          good + "]", good + "] x", good + "],[1", good + '],"message":[', good + '],"end":[', good + '], "x": [1',
+                          good + ', "x": 1', good + "]}", good + '],"end":[]}', "1", '"text"', "null", good[:-1] + ', "oee": 01}'])
     assert {i for i, row in rows.items() if row.reason is None} == {0, 1, 9}
     assert {row.reason for i, row in rows.items() if i not in (0, 1, 9)} == {"not_object"}
 
 
+def test_fields_are_converted_as_written(spark):
+    text = "{" + KEYS + """Z", "firmware_version": 2.10, "job_id": "a\\"1,2}", "good_units": 1e3, "scrap_units": -12.7,
+        "target_units":5 , "oee": 1.5E-1, "location": 007, "speed": "1e3"}"""
+    row = parsed(spark, [text.replace("007", "70")])[0]
+    assert (row.firmware_version, row.job_id, row.good_units, row.scrap_units, row.target_units) == ("2.10", 'a"1,2}', None, -12, 5)
+    assert (row.oee, row.location, row.speed) == (0.15, "70", 1000.0)
+    assert parsed(spark, [text])[0].reason == "not_object"
+
+
+def test_a_message_is_parsed_once(spark):
+    raw = spark.createDataFrame([], TELEMETRY_RAW_SCHEMA)
+    plan = ingest.clean_readings(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_every_iso_offset_is_honoured(spark):
     rows = parsed(spark, ["{" + KEYS + offset + '"}' for offset in ("", "Z", "+01", "+0100", "+01:00", "-02")])
     assert [rows[i].timestamp.hour for i in range(6)] == [10, 10, 9, 9, 9, 12]
