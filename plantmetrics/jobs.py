@@ -461,12 +461,16 @@ def refresh_tables(spark: SparkSession, folder: str) -> DataFrame:
 # "available now") with a fresh checkpoint below ``spark.checkpoint.dir`` and
 # returns the table the sink maintains.
 
+#: Landed files that a stream takes up at once, so that a backlog becomes many batches of bounded size.
+STREAM_FILES_AT_ONCE = 1000
+
+
 def _stream_readings(spark: SparkSession, folder: str) -> DataFrame:
     from plantmetrics.sources import read_telemetry_stream
     from plantmetrics.streaming.pipelines import clean_stream
 
     use_utc(spark)
-    return clean_stream(read_telemetry_stream(spark, folder))
+    return clean_stream(read_telemetry_stream(spark, folder, STREAM_FILES_AT_ONCE))
 
 
 def stream_machine_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -516,7 +520,7 @@ def run_telemetry_streams(spark: SparkSession, folder: str) -> DataFrame:
 
     use_utc(spark)
     base = run_dir(spark, "run_telemetry_streams")
-    started = pipelines.run_pipeline(spark, read_telemetry_stream(spark, folder), base, None, None)
+    started = pipelines.run_pipeline(spark, read_telemetry_stream(spark, folder, STREAM_FILES_AT_ONCE), base, None, None)
     for query in started.values():
         query.awaitTermination()
     batch = readings(spark, folder)
@@ -537,3 +541,33 @@ def run_telemetry_streams(spark: SparkSession, folder: str) -> DataFrame:
         out = out.unionByName(c)
     return out
 
+
+
+def load_dashboard_database(spark: SparkSession, folder: str, url: str | None = None, properties: dict[str, str] | None = None,
+                            base: str | None = None) -> DataFrame:
+    """Loads the dashboards' metrics and scrap tables from the telemetry stream into a relational database.
+
+    ``url`` and ``properties`` name the database, and ``base`` a folder for checkpoints; running again with the
+    same folder takes up only new records. Without ``url`` the tables go to a database in the memory of this
+    process, which works in local mode only. Returns what the database then holds per table and machine.
+    """
+    from plantmetrics.sources import read_telemetry_stream
+    from plantmetrics.streaming import database, pipelines
+
+    use_utc(spark)
+    base = base or run_dir(spark, "load_dashboard_database")
+    if url is None:
+        url = f"jdbc:derby:memory:{base.rsplit('/', 1)[-1]};create=true"
+        properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    keys = {"machine_metrics_5min": pipelines.METRICS_KEY, "production_scrap": RECORD_KEY}
+    targets = {table: database.upsert_sink(url, table, key, f"{base}/rejects/{table}", properties) for table, key in keys.items()}
+    started = pipelines.run_pipeline(spark, read_telemetry_stream(spark, folder, STREAM_FILES_AT_ONCE), base, None, None,
+                                     metrics=targets["machine_metrics_5min"], scrap_events=targets["production_scrap"])
+    for query in started.values():
+        query.awaitTermination()
+    stored = [database.read_stored(spark, url, table, properties).select(
+        F.lit(table).alias("table_name"), "machine_id", F.col(time).alias("time"), "good_units", "scrap_units")
+        for table, time in (("machine_metrics_5min", "window_start"), ("production_scrap", "timestamp"))]
+    return stored[0].union(stored[1]).groupBy("table_name", "machine_id").agg(
+        F.count("*").alias("stored_rows"), F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+        F.sum("good_units").alias("good_units"), F.sum("scrap_units").alias("scrap_units"))
