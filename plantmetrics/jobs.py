@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantmetrics.operators import derive, ingest, rollup, scrap, sequences, stored
+from plantmetrics.operators import anomalies, derive, ingest, orders, rollup, scrap, sequences, stored
 from plantmetrics.operators.scan import in_order
 from plantmetrics.plans import views
 from plantmetrics.schemas import READING_ORDER, RECORD_KEY
@@ -92,7 +92,7 @@ def enrich_envelope(spark: SparkSession, folder: str, bridge_id: str = "mqtt-kaf
 
 
 def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.dedupe_readings(readings(spark, folder, keep=["kafka_ts", "value"]))
+    return ingest.dedupe_readings(_raw(spark, folder))
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +156,10 @@ def backfill_metrics_range(spark: SparkSession, folder: str, start=None, end=Non
     return stored.backfill_metrics(compacted_metrics(spark, folder), recomputed, start, end)
 
 
+def reconcile_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.reconcile_metrics(compacted_metrics(spark, folder), machine_metrics_5min(spark, folder))
+
+
 # --- per-machine sequences ----------------------------------------------------
 
 def downtime_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,6 +217,16 @@ def reporting_gaps(spark: SparkSession, folder: str, gap_seconds: float = 60.0)
     return sequences.reporting_gaps(stored_readings(spark, folder), gap_seconds)
 
 
+def gauge_anomalies(spark: SparkSession, folder: str, span_seconds: int = 3600, limit: float = 3.0, min_values: int = 30) -> DataFrame:
+    return anomalies.gauge_anomalies(dedupe_readings(spark, folder), span_seconds, limit, min_values)
+
+
+def production_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    made = dedupe_readings(spark, folder).where("job_id IS NOT NULL").select(
+        *RECORD_KEY, "machine_id", "job_id", "timestamp", "order_start_time", "target_units", "good_units", "scrap_units")
+    return orders.production_order_report(in_order(made, ["machine_id", "job_id", *READING_ORDER], run_dir(spark, "orders")))
+
+
 def machine_last_seen(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     as_of = _as_of(as_of, spark, folder, "telemetry_raw", "kafka_ts")
     return sequences.machine_last_seen(readings(spark, folder), as_of)
@@ -271,6 +285,10 @@ def dedupe_scrap_events(spark: SparkSession, folder: str) -> DataFrame:
     return deduped_scrap(spark, folder)
 
 
+def scrap_event_context(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.scrap_event_context(deduped_scrap(spark, folder), readings(spark, folder), run_dir(spark, "scrap-context"))
+
+
 def scrap_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return scrap.scrap_pareto(deduped_scrap(spark, folder))
 

@@ -235,16 +235,15 @@ def enrich_envelope(raw: DataFrame, bridge_id: str = "mqtt-kafka-bridge-01") ->
     return records.select(*RECORD_KEY, message.alias("message"))
 
 
-def dedupe_readings(readings: DataFrame) -> DataFrame:
-    """Keep one reading of each set of byte-identical messages.
+def dedupe_readings(raw: DataFrame) -> DataFrame:
+    """Typed readings, one of each set of byte-identical messages.
 
-    ``readings`` carries ``kafka_ts`` and ``value``; the kept copy is the earliest
-    arrival, then the smallest partition and offset. The shuffle is keyed on a
-    SHA-256 digest of the payload, not on the payload itself.
+    The kept copy is the earliest arrival, then the smallest partition and offset.
+    Messages are compared by their SHA-256 digest, so that no payload is shuffled.
     """
-    digest = F.sha2(F.col("value"), 256)
-    w = Window.partitionBy(digest).orderBy("kafka_ts", *RECORD_KEY)
-    ranked = readings.withColumn("_copy", F.row_number().over(w))
+    digested = clean_readings(raw.withColumn("digest", F.sha2("value", 256)), ["kafka_ts", "digest"])
+    first = Window.partitionBy("digest").orderBy("kafka_ts", *RECORD_KEY)
+    ranked = digested.withColumn("_copy", F.row_number().over(first))
     return ranked.where(F.col("_copy") == 1).select(*RECORD_KEY, *READING_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from plantmetrics.operators.ingest_sql import CLEAN_READINGS_SQL
 from plantmetrics.operators.stored_sql import COMPACT_METRICS_5MIN_SQL
+from plantmetrics.schemas import METRICS_COLUMNS
 
 
 def _round(expr: str, places: int) -> str:
@@ -166,3 +167,21 @@ SELECT m.*, 'recomputed' AS source
 FROM ({MACHINE_METRICS_5MIN_SQL}) m, b
 WHERE m.window_start >= b.start_ts AND m.window_start < b.end_ts
 """
+
+_COMPARED = sorted(c for c in METRICS_COLUMNS if c not in ("machine_id", "window_start"))
+_NOT_NUMBERS = {"window_end", "order_start_time", "operator_name", "shift", "location", "firmware_version", "job_id"}
+_DIFFERS = ", ".join(
+    f"CASE WHEN s.{c} IS DISTINCT FROM m.{c}"
+    + ("" if c in _NOT_NUMBERS else f" AND NOT coalesce(abs(s.{c} - m.{c}) <= 1e-6 * greatest(abs(s.{c}), abs(m.{c})), false)")
+    + f" THEN '{c}' END" for c in _COMPARED)
+
+RECONCILE_METRICS_SQL = f"""
+WITH j AS (
+  SELECT machine_id, window_start,
+         CASE WHEN s.window_end IS NULL THEN 'missing' WHEN m.window_end IS NULL THEN 'orphan' ELSE 'differs' END AS status,
+         list_filter([{_DIFFERS}], lambda x: x IS NOT NULL) AS names
+  FROM ({COMPACT_METRICS_5MIN_SQL}) s FULL JOIN ({MACHINE_METRICS_5MIN_SQL}) m USING (machine_id, window_start)
+)
+SELECT machine_id, window_start, status, CASE WHEN status = 'differs' THEN names END AS differing_columns
+FROM j WHERE status <> 'differs' OR len(names) > 0
+"""

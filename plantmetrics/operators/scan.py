@@ -134,3 +134,35 @@ def exclusive_running_max(df: DataFrame, value: str, order: list[str], time_col:
     carried = totals.select(*keys, BUCKET, F.max("_mt").over(prior_w).alias("_mp"))
     joined = local.join(carried, on=[*keys, BUCKET], how="left")
     return joined.withColumn(out, F.greatest("_mp", "_ml")).drop("_mp", "_ml", BUCKET)
+
+
+def latest_rows(events: DataFrame, rows: DataFrame, keys: list[str], event_order: list[str], row_order: list[str],
+                path: str) -> DataFrame:
+    """Each event with ``latest``, the last of ``rows`` with its keys at or before its time; NULL if there is none.
+
+    Both tables have the columns ``keys`` and a time, which ``event_order`` and ``row_order`` begin with; further
+    columns of an order tell rows of one time apart. At the same time, rows come before events.
+
+    Events and rows are written to ``path`` as one table in order of keys and time and cut into even buckets. Each bucket
+    looks back within itself; the last row of the buckets before comes from a table with one row per key and bucket.
+    """
+    width = max(len(event_order), len(row_order))
+    order = ["_at", "_is_event", *[f"_order{i}" for i in range(1, width)]]
+
+    def placed(df: DataFrame, own_order: list[str], is_event: bool) -> DataFrame:
+        positions = [F.col(own_order[i]).cast("bigint") if i < len(own_order) else F.lit(0).cast("bigint") for i in range(1, width)]
+        return df.select(*keys, F.col(own_order[0]).alias("_at"), F.lit(is_event).alias("_is_event"),
+                         *[p.alias(f"_order{i}") for i, p in enumerate(positions, 1)],
+                         F.struct(*df.columns).alias("_event" if is_event else "_row"))
+
+    both = in_order(placed(events, event_order, True).unionByName(placed(rows, row_order, False), allowMissingColumns=True),
+                    [*keys, *order], path)
+    so_far = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = both.withColumn("_latest", F.last("_row", ignorenulls=True).over(so_far)).where("_is_event")
+    last = both.where("NOT _is_event").groupBy(*keys, BUCKET).agg(F.max_by("_row", F.struct(*order)).alias("_row"))
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    # A bucket with events but no rows needs what was carried to it as well.
+    carried = (both.select(*keys, BUCKET).distinct().join(last, [*keys, BUCKET], "left")
+               .select(*keys, BUCKET, F.last("_row", ignorenulls=True).over(earlier).alias("_carried")))
+    return (local.join(carried, [*keys, BUCKET], "left")
+            .select("_event.*", F.coalesce("_latest", "_carried").alias("latest")))

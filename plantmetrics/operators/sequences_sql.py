@@ -6,8 +6,8 @@ definition that the bucketed Spark plan must reproduce.
 
 from __future__ import annotations
 
-from plantmetrics.operators.ingest_sql import CLEAN_READINGS_SQL
-from plantmetrics.operators.stored_sql import DEDUPE_MACHINE_ALERTS_SQL
+from plantmetrics.operators.ingest_sql import CLEAN_READINGS_SQL, DEDUPE_READINGS_SQL
+from plantmetrics.operators.stored_sql import DEDUPE_MACHINE_ALERTS_SQL, DEDUPE_SCRAP_EVENTS_SQL
 
 _W = 'PARTITION BY machine_id ORDER BY "timestamp", kafka_partition, kafka_offset'
 _RUN = f"{_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -282,3 +282,54 @@ c AS (
 SELECT scope, day, down AS peak_down, moment AS peak_time, machines FROM c
 QUALIFY row_number() OVER (PARTITION BY scope, day ORDER BY down DESC, moment) = 1
 """
+
+GAUGE_ANOMALIES_SQL = f"""
+WITH long AS (
+  SELECT kafka_partition, kafka_offset, machine_id, "timestamp", state, g.gauge, g.value
+  FROM ({DEDUPE_READINGS_SQL}) r, unnest([
+    {{'gauge': 'temperature', 'value': temperature}}, {{'gauge': 'speed', 'value': speed}},
+    {{'gauge': 'oee', 'value': oee}}, {{'gauge': 'quality_score', 'value': quality_score}}]) u(g)
+  WHERE g.value IS NOT NULL
+),
+b AS (
+  SELECT *, count(*) OVER w AS n, avg(value) OVER w AS baseline_mean, stddev_samp(value) OVER w AS baseline_stddev
+  FROM long
+  WINDOW w AS (PARTITION BY machine_id, state, gauge ORDER BY "timestamp"
+               RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+)
+SELECT kafka_partition, kafka_offset, machine_id, "timestamp", gauge, value, baseline_mean, baseline_stddev
+FROM b
+WHERE n >= 30 AND abs(value - baseline_mean) > greatest(1e-9, 3 * baseline_stddev)
+"""
+
+PRODUCTION_ORDER_REPORT_SQL = f"""
+WITH r AS (SELECT * FROM ({DEDUPE_READINGS_SQL}) d WHERE job_id IS NOT NULL),
+o AS (
+  SELECT machine_id, job_id, min(order_start_time) AS order_start, min("timestamp") AS first_reading, max("timestamp") AS last_reading,
+         last(target_units ORDER BY "timestamp", kafka_partition, kafka_offset) FILTER (WHERE target_units IS NOT NULL) AS target_units,
+         CAST(sum(coalesce(good_units, 0)) AS BIGINT) AS good_units, CAST(sum(coalesce(scrap_units, 0)) AS BIGINT) AS scrap_units
+  FROM r GROUP BY machine_id, job_id
+),
+s AS (
+  SELECT machine_id, job_id, "timestamp", sum(coalesce(good_units, 0)) OVER (
+    PARTITION BY machine_id, job_id ORDER BY "timestamp", kafka_partition, kafka_offset ROWS UNBOUNDED PRECEDING) AS so_far
+  FROM r
+),
+c AS (
+  SELECT machine_id, job_id, min("timestamp") AS completed_at
+  FROM s JOIN o USING (machine_id, job_id) WHERE target_units > 0 AND so_far >= target_units GROUP BY machine_id, job_id
+)
+SELECT machine_id, job_id, order_start, first_reading, last_reading, target_units, good_units, scrap_units,
+       CASE WHEN target_units > 0 THEN good_units / target_units END AS attainment, completed_at,
+       CASE WHEN NOT coalesce(target_units > 0, false) THEN NULL WHEN completed_at IS NOT NULL THEN 0.0
+            WHEN good_units > 0 AND last_reading > first_reading
+            THEN (target_units - good_units) / (good_units / (epoch_us(last_reading) - epoch_us(first_reading)) * 3.6e9) END AS hours_left
+FROM o LEFT JOIN c USING (machine_id, job_id)
+"""
+
+SCRAP_EVENT_CONTEXT_SQL = f"""
+SELECT e.id, e.machine_id, e."timestamp", e.scrap_units, e.scrap_reason, r."timestamp" AS reading_time, r.temperature, r.speed,
+       r.state, r.alarm, r.operator_name, r.shift, r.firmware_version
+FROM ({DEDUPE_SCRAP_EVENTS_SQL}) e LEFT JOIN ({CLEAN_READINGS_SQL}) r ON r.machine_id = e.machine_id AND r."timestamp" <= e."timestamp"
+QUALIFY row_number() OVER (PARTITION BY e.id ORDER BY r."timestamp" DESC NULLS LAST, r.kafka_partition DESC, r.kafka_offset DESC) = 1
+"""

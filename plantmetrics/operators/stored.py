@@ -6,10 +6,11 @@ partial results map-side; no key is ever collected into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from plantmetrics.schemas import SCRAP_COLUMNS
+from plantmetrics.schemas import METRICS_COLUMNS, SCRAP_COLUMNS
 
 
 def newest_insert(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -63,8 +64,6 @@ def latest_per_machine(metrics: DataFrame, order_col: str = "window_start") -> D
 
 def backfill_metrics(stored_compacted: DataFrame, recomputed: DataFrame, start, end) -> DataFrame:
     """Stored windows outside [start, end) plus recomputed windows inside it, with their source."""
-    from plantmetrics.schemas import METRICS_COLUMNS
-
     inside = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
     kept = stored_compacted.where(~inside).select(
         *[F.col(c).cast(recomputed.schema[c].dataType).alias(c) for c in METRICS_COLUMNS],
@@ -86,3 +85,30 @@ def merge_scrap_events(stored_deduped: DataFrame, extracted: DataFrame) -> DataF
     cond = [extracted[c].eqNullSafe(keys[c]) for c in match]
     new = extracted.join(keys, on=cond, how="left_anti").select(*SCRAP_COLUMNS, F.lit("new").alias("source"))
     return stored.unionByName(new)
+
+
+def reconcile_metrics(stored_compacted: DataFrame, recomputed: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Machines and windows on which the stored rollup and a recomputed one disagree.
+
+    ``status`` is ``missing`` for windows that aren't stored, ``orphan`` for stored ones without readings, and ``differs``
+    with the names of the differing columns. Numbers may differ by ``tolerance`` times the larger absolute value.
+    """
+    keys = ["machine_id", "window_start"]
+    values = [name for name in METRICS_COLUMNS if name not in keys]
+    stored = stored_compacted.select(*keys, F.struct(*values).alias("stored"))
+    fresh = recomputed.select(*keys, F.struct(*values).alias("fresh"))
+
+    def differs(name: str) -> Column:
+        left, right = F.col(f"stored.{name}"), F.col(f"fresh.{name}")
+        same = left.eqNullSafe(right)
+        if isinstance(recomputed.schema[name].dataType, T.NumericType):
+            left, right = left.cast("double"), right.cast("double")
+            near = F.abs(left - right) <= F.lit(tolerance) * F.greatest(F.abs(left), F.abs(right))
+            same = same | F.coalesce(near, F.lit(False))
+        return F.when(~same, F.lit(name))
+
+    status = (F.when(F.col("stored").isNull(), "missing").when(F.col("fresh").isNull(), "orphan")
+              .when(F.size("names") > 0, "differs"))
+    names = F.array_compact(F.array(*[differs(name) for name in sorted(values)]))
+    return (stored.join(fresh, keys, "full").withColumn("names", names).withColumn("status", status).where("status IS NOT NULL")
+            .select(*keys, "status", F.when(F.col("status") == "differs", F.col("names")).alias("differing_columns")))

@@ -10,6 +10,10 @@ from plantmetrics.operators import derive_sql, ingest_sql, rollup_sql, scrap_sql
 from plantmetrics.plans import views_sql
 
 CASES = {
+    "gauge_anomalies": (jobs.gauge_anomalies, sequences_sql.GAUGE_ANOMALIES_SQL),
+    "production_order_report": (jobs.production_order_report, sequences_sql.PRODUCTION_ORDER_REPORT_SQL),
+    "scrap_event_context": (jobs.scrap_event_context, sequences_sql.SCRAP_EVENT_CONTEXT_SQL),
+    "reconcile_metrics": (jobs.reconcile_metrics, rollup_sql.RECONCILE_METRICS_SQL),
     "clean_readings": (jobs.clean_readings, ingest_sql.CLEAN_READINGS_SQL),
     "rejected_messages": (jobs.rejected_messages, ingest_sql.REJECTED_MESSAGES_SQL),
     "ingest_audit": (jobs.ingest_audit, ingest_sql.INGEST_AUDIT_SQL),
