@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plantmetrics.operators import anomalies, derive, ingest, orders, rollup, scrap, sequences, stored
 from plantmetrics.operators.scan import in_order
 from plantmetrics.plans import views
-from plantmetrics.schemas import READING_ORDER, RECORD_KEY
+from plantmetrics.schemas import READING_COLUMNS, READING_ORDER, RECORD_KEY
 from plantmetrics.session import run_dir, use_utc
 from plantmetrics.sources import read_table, read_telemetry
 
@@ -227,6 +227,37 @@ def production_order_report(spark: SparkSession, folder: str) -> DataFrame:
     return orders.production_order_report(in_order(made, ["machine_id", "job_id", *READING_ORDER], run_dir(spark, "orders")))
 
 
+def failure_forecast(spark: SparkSession, folder: str, horizon_seconds: int = 600, cutoff=None, base: str | None = None) -> DataFrame:
+    """Chance that each machine enters the error state within the horizon, for all windows from ``cutoff`` on.
+
+    The model is saved to ``<base>/model`` and its error to ``<base>/error``, next to that of a constant forecast. The
+    forecast comes from the saved model, as ``forecast.failure_forecast`` would use it later.
+    """
+    from pyspark.ml import PipelineModel
+
+    from plantmetrics.operators import forecast
+
+    base = base or run_dir(spark, "failure_forecast")
+    read = readings(spark, folder).select(*RECORD_KEY, *READING_COLUMNS)
+    rows = in_order(read, ["machine_id", *READING_ORDER], f"{base}/readings")
+    metrics = rollup.machine_metrics(rows)
+    last_seen = rows.groupBy("machine_id").agg(F.max("timestamp").alias("last_reading"))
+    forecast.failure_examples(metrics, sequences.error_episodes(rows), last_seen, horizon_seconds).write.parquet(f"{base}/examples")
+    examples = spark.read.parquet(f"{base}/examples")
+    cutoff = cutoff or forecast.cutoff_of(examples)
+    if cutoff is None:
+        return forecast.failure_forecast(examples, None, 0.0)
+    known = forecast.training_examples(examples, rows, cutoff, horizon_seconds)
+    share = known.agg(F.avg(F.col("failed").cast("double"))).first()[0] or 0.0
+    model = forecast.fit_forecast(known)
+    if model is not None:
+        model.save(f"{base}/model")
+        model = PipelineModel.load(f"{base}/model")
+    result = forecast.failure_forecast(examples.where(F.col("window_start") >= F.lit(cutoff)), model, share)
+    forecast.forecast_error(result, share).write.json(f"{base}/error")
+    return result
+
+
 def machine_last_seen(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     as_of = _as_of(as_of, spark, folder, "telemetry_raw", "kafka_ts")
     return sequences.machine_last_seen(readings(spark, folder), as_of)
