@@ -45,9 +45,9 @@ def landed_in_parts(sf001):
     return folder
 
 
-def _readings_stream(spark, folder, event_watermark=None):
+def _readings_stream(spark, folder, event_watermark=None, keep_keys=False):
     return pipelines.clean_stream(read_telemetry_stream(spark, folder, max_files_per_trigger=1),
-                                  event_watermark=event_watermark)
+                                  event_watermark=event_watermark, keep_keys=keep_keys)
 
 
 def test_partition_that_lags_for_hours_is_kept(spark):
@@ -68,7 +68,7 @@ def test_partition_that_lags_for_hours_is_kept(spark):
 
 def test_stream_metrics_equal_batch_over_batches(spark, sf001, landed_in_parts):
     base = tempfile.mkdtemp(prefix="stream-metrics-")
-    q = pipelines.start_machine_metrics(_readings_stream(spark, landed_in_parts), f"{base}/t", f"{base}/c",
+    q = pipelines.start_machine_metrics(_readings_stream(spark, landed_in_parts, keep_keys=True), f"{base}/t", f"{base}/c",
                                         trigger=None)
     q.awaitTermination()
     assert len(q.recentProgress) >= 4
@@ -77,7 +77,7 @@ def test_stream_metrics_equal_batch_over_batches(spark, sf001, landed_in_parts):
     _same(streamed, batch)
 
     # A restart with the same checkpoint finds nothing new and leaves the table as it was.
-    q2 = pipelines.start_machine_metrics(_readings_stream(spark, landed_in_parts), f"{base}/t", f"{base}/c",
+    q2 = pipelines.start_machine_metrics(_readings_stream(spark, landed_in_parts, keep_keys=True), f"{base}/t", f"{base}/c",
                                          trigger=None)
     q2.awaitTermination()
     assert all(p["numInputRows"] == 0 for p in q2.recentProgress)
