@@ -62,6 +62,40 @@ def due(delivered: Column, ramp: Column) -> Column:
     return 2 * delivered / (1 + ramp + F.sqrt(F.greatest(F.pow(1 + ramp, F.lit(2)) - 4 * ramp * delivered, F.lit(0.0))))
 
 
+def _sized(documents: DataFrame, *keep: Column) -> DataFrame:
+    """Words, source and place in a fixed shuffled order of each document."""
+    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("~"))  # "~" sorts after "=": null is last
+    shuffled = F.xxhash64("doc_id", "text")
+    return documents.select(*keep, key.alias("source_key"), word_count(F.col("text")).alias("size"), shuffled.alias("shuffled"),
+                            F.pmod(shuffled, F.lit(PARTS)).alias("part"))
+
+
+def _part_starts(sized: DataFrame, weights: Sequence[float], ramps: Sequence[float], repeats: int) -> DataFrame:
+    """For each part of a source, the words in the parts before it, and what is taken from the source."""
+    parts = sized.groupBy("source_key", "part").agg(F.sum("size").alias("part_size"))
+    targets = source_targets(parts.groupBy("source_key").agg(F.sum("part_size").alias("source_size")),
+                             weights, ramps, repeats)
+    before = Window.partitionBy("source_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return (parts.select("source_key", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("start"))
+            .join(targets, "source_key"))
+
+
+def _with_positions(sized: DataFrame, starts: DataFrame, repeats: int) -> DataFrame:
+    """Adds ``positions``, the moments at which each document is due."""
+    within = Window.partitionBy("source_key", "part").orderBy("shuffled", "size")
+    earlier = F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = sized.withColumn("earlier", earlier).join(starts, ["source_key", "part"])
+    middle = F.col("start") + F.col("earlier") + F.col("size") / 2
+    turns = F.array(*[middle + F.col("source_size") * turn for turn in range(repeats)])
+    return placed.withColumn("positions", F.transform(F.filter(turns, lambda at: at < F.col("target")),
+                                                      lambda at: due(at / F.col("target"), F.col("ramp"))))
+
+
+def _checked(weights: Sequence[float], ramps: Sequence[float], repeats: int) -> None:
+    if not 1 <= repeats or min(weights) <= 0 or max(map(abs, ramps)) > 1:
+        raise ValueError("weights must be positive, ramps within -1 and 1, and repeats at least 1")
+
+
 def plan_mix(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), ramps: Sequence[float] = (0.5, 0.0, -0.5),
              repeats: int = 3) -> DataFrame:
     """How often and when each document is due in the mix.
@@ -74,44 +108,28 @@ def plan_mix(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), ramps:
     empty if it isn't. A source's documents are taken whole in a fixed shuffled
     order, again from the start when the source runs out, as long as their middle
     word lies within the target. Texts without words have size 0. An empty table
-    gives an empty result.
+    gives an empty result. Each row counts on its own, also if ids repeat or are null.
 
     Running totals are taken within hashed parts of a source on top of the totals
     of the parts before, so a large source is spread over many tasks. Words are
     counted once, into the session's checkpoint folder.
     """
-    if not 1 <= repeats or min(weights) <= 0 or max(map(abs, ramps)) > 1:
-        raise ValueError("weights must be positive, ramps within -1 and 1, and repeats at least 1")
+    _checked(weights, ramps, repeats)
     allow_checkpoints(documents.sparkSession)
-    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("~"))  # "~" sorts after "=": null is last
-    sized = documents.select("doc_id", key.alias("source_key"), word_count(F.col("text")).alias("size"),
-                             F.xxhash64("doc_id").alias("shuffled")).checkpoint()
-    sized = sized.withColumn("part", F.pmod("shuffled", F.lit(PARTS)))
-    parts = sized.groupBy("source_key", "part").agg(F.sum("size").alias("part_size"))
-    targets = source_targets(parts.groupBy("source_key").agg(F.sum("part_size").alias("source_size")),
-                             weights, ramps, repeats)
-    before = Window.partitionBy("source_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (parts.select("source_key", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("start"))
-              .join(targets, "source_key"))
-    within = Window.partitionBy("source_key", "part").orderBy("shuffled", "doc_id", "size")
-    earlier = F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = sized.join(starts, ["source_key", "part"]).withColumn("middle", F.col("start") + earlier + F.col("size") / 2)
-    turns = F.array(*[F.col("middle") + F.col("source_size") * turn for turn in range(repeats)])
-    positions = F.transform(F.filter(turns, lambda at: at < F.col("target")),
-                            lambda at: due(at / F.col("target"), F.col("ramp")))
-    return (placed.withColumn("positions", positions)
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * F.size("positions")).alias("taken"), "positions"))
+    sized = _sized(documents, F.col("doc_id")).checkpoint()
+    placed = _with_positions(sized, _part_starts(sized, weights, ramps, repeats), repeats)
+    return placed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions")
 
 
 def mix(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), ramps: Sequence[float] = (0.5, 0.0, -0.5),
         repeats: int = 3) -> DataFrame:
     """The documents of the mix in training order, each as often as it is taken, with their own columns.
 
-    Needs ``doc_id`` to identify a document; rows that share one are all taken as
-    often as the earliest of them. Rows without ``doc_id`` are left out.
+    Every row is taken as ``plan_mix`` says, also if ids repeat or are null. Documents are placed where
+    they are dealt out to the parts of their source, so none is looked up by its id.
     """
-    plan = plan_mix(documents, weights, ramps, repeats).groupBy("doc_id").agg(F.min("positions").alias("positions"))
-    whole = documents.select("doc_id", F.struct(*documents.columns).alias("document"))
-    copies = whole.join(plan, "doc_id").select("document", F.explode("positions").alias("position"), "doc_id")
-    return copies.orderBy("position", "doc_id").select("document.*")
+    _checked(weights, ramps, repeats)
+    starts = _part_starts(_sized(documents), weights, ramps, repeats)
+    whole = _sized(documents, F.struct(*documents.columns).alias("document"))
+    due_at = _with_positions(whole, starts, repeats).select("document", "shuffled", F.explode("positions").alias("position"))
+    return due_at.orderBy("position", "shuffled").select("document.*")
