@@ -40,8 +40,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds each document's ``shard`` of 24; rows stay in training order."""
-    return sharding.with_shard(docs, shards=24)
+    """Adds each document's ``shard`` of 24, and ``position``, which ascends in training order.
+
+    Spark doesn't read files back in the order in which they were written, so the order is taken from
+    the number of a document's file and its row in it. ``docs`` must come from Parquet files that Spark wrote.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    placed = docs.select("*", (F.shiftleft(part, 40) + F.col("_metadata.row_index")).alias("position"))
+    return sharding.with_shard(placed, shards=24)
 
 
 STAGES = [
