@@ -57,6 +57,7 @@ class PageBlocks(HTMLParser):
         self.articles: list[int] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_option()
         if self.unread:
             return
         if tag in UNREAD:
@@ -84,7 +85,12 @@ class PageBlocks(HTMLParser):
             return min(around, 0) - 1
         return 1 if tag in MAIN_TAGS or around >= 0 and named & MAIN_WORDS else around
 
+    def end_option(self) -> None:
+        """An option needs no end tag: it ends with the next tag of any kind."""
+        self.unread = "" if self.unread == "option" else self.unread
+
     def handle_endtag(self, tag: str) -> None:
+        self.end_option()
         if self.unread:
             self.unread = "" if tag == self.unread else self.unread
         elif tag == "a":
