@@ -46,12 +46,12 @@ ALLOWED = (
 
 
 def matches_of(kind: str) -> Column:
-    """All matches of a kind in ``text``, in order, each with the length of the text since the one before.
+    """All matches of a kind in ``text``, from the column named for it, in order, each with the length of the text since the one before.
 
     ``counts`` tells those that fail the form's further conditions; only candidates keep their text.
     """
     pattern, order = PATTERNS[kind], KINDS.index(kind)
-    found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    found = F.col(kind)
     gaps = F.slice(F.split("text", pattern, -1), F.lit(1), F.size(found))
 
     def piece(pair: Column, at: Column) -> Column:
@@ -124,7 +124,9 @@ def find_secrets(documents: DataFrame, allowed: Sequence[str] = ALLOWED) -> Data
     its length and its number of matches.
     """
     text = F.coalesce("text", F.lit("")).alias("text")
-    found = (documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", text)
+    # Matches are columns of their own, which keeps Spark from searching again for each use.
+    matched = [F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias(kind) for kind, pattern in PATTERNS.items()]
+    found = (documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", text).select("*", *matched)
              .select("row", "doc_id", F.explode_outer(F.concat(*[matches_of(kind) for kind in KINDS])).alias("match"))
              .select("row", "doc_id", "match.*"))
     # A candidate that holds a known form overlaps it, so it needn't be measured.
