@@ -66,6 +66,23 @@ def test_partition_that_lags_for_hours_is_kept(spark):
     assert sorted(map(tuple, spark.read.parquet(f"{base}/t").collect())) == [(0, 0), (0, 1), (1, 0), (1, 1)]
 
 
+def test_stream_parses_each_record_once(spark, sf0001, capsys):
+    _readings_stream(spark, sf0001).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
+def test_streamed_readings_keep_every_value(spark, odd):
+    """Nulls, long texts and times of any year come through the removal of copies unchanged."""
+    base = tempfile.mkdtemp(prefix="values-")
+    q = (_readings_stream(spark, odd).writeStream.option("checkpointLocation", f"{base}/c")
+         .trigger(availableNow=True).format("parquet").start(f"{base}/t"))
+    q.awaitTermination()
+    batch = jobs.readings(spark, odd, ["kafka_ts"])
+    streamed = spark.read.parquet(f"{base}/t").select(*batch.columns)
+    assert streamed.dtypes == batch.dtypes and streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).isEmpty()
+
+
 def test_stream_metrics_equal_batch_over_batches(spark, sf001, landed_in_parts):
     base = tempfile.mkdtemp(prefix="stream-metrics-")
     q = pipelines.start_machine_metrics(_readings_stream(spark, landed_in_parts, keep_keys=True), f"{base}/t", f"{base}/c",
