@@ -548,7 +548,8 @@ def _stream_sequence(spark: SparkSession, folder: str, name: str, kind: str, ope
     base = run_dir(spark, name)
     query = pipelines.start_sequence(_stream_readings(spark, folder), kind, base, name, trigger=None)
     query.awaitTermination()
-    schema = operator(readings(spark, folder)).schema
+    # Some operators run on what they are given at once; for the schema alone, that is no row.
+    schema = operator(readings(spark, folder).limit(0)).schema
     return sinks.read_upserted(spark, f"{base}/output", schema, RECORD_KEY)
 
 

@@ -122,6 +122,17 @@ def test_stream_sequences_equal_batch_with_late_rows(spark, sf001, landed_in_par
     _same(streamed, batch)
 
 
+def test_sequence_stream_leaves_the_batch_query_unrun(spark, sf0001):
+    given = []
+
+    def operator(readings):
+        given.append(readings.count())
+        return sequences.smoothed_quality(readings)
+
+    jobs._stream_sequence(spark, sf0001, "schema-only", "smoothed_quality", operator)
+    assert given == [0]
+
+
 def test_stream_kpis_within_ten_percent(spark, sf001):
     exact = {r["window_start"]: r["active_machines"] for r in jobs.factory_kpis_5min(spark, sf001).collect()}
     approx = jobs.stream_factory_kpis_approx(spark, sf001).collect()
