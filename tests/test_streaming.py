@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -12,9 +13,9 @@ import pytest
 
 from compare import spark_rows, _close, _key
 from plantmetrics import jobs
-from plantmetrics.operators import rollup, scrap, sequences
-from plantmetrics.schemas import RECORD_KEY, TELEMETRY_RAW_SCHEMA
-from plantmetrics.sources import read_telemetry_stream
+from plantmetrics.operators import ingest, rollup, scrap, sequences
+from plantmetrics.schemas import READING_COLUMNS, RECORD_KEY, TELEMETRY_RAW_SCHEMA
+from plantmetrics.sources import read_telemetry, read_telemetry_stream
 from plantmetrics.streaming import pipelines, sinks
 
 
@@ -71,6 +72,24 @@ def test_stream_parses_each_record_once(spark, sf0001, capsys):
     assert capsys.readouterr().out.count("from_json(") == 1
 
 
+def test_parse_is_small_enough_to_be_compiled(spark, capsys):
+    """The JVM interprets generated methods of more than 8000 bytes, which slows each record down."""
+    folder = tempfile.mkdtemp(prefix="code-size-")
+    # A made-up record.
+    row = (0, 0, dt.datetime(2026, 3, 2), "t", bytearray(b'{"machine_id": "M0", "timestamp": "2026-03-02T00:00:00Z"}'))
+    spark.createDataFrame([row], TELEMETRY_RAW_SCHEMA).write.parquet(f"{folder}/telemetry_raw.parquet")
+    parsed = ingest.parse_records(read_telemetry(spark, folder))
+    parsed.select(*RECORD_KEY, "kafka_ts", *READING_COLUMNS, "reason").explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+@pytest.mark.parametrize("fields", [rollup.METRICS_FIELDS, scrap.SCRAP_FIELDS, *pipelines.SEQUENCE_FIELDS.values()])
+def test_stream_carries_only_the_fields_in_use(spark, sf0001, fields):
+    readings = pipelines.clean_stream(read_telemetry_stream(spark, sf0001), fields=fields)
+    assert readings.columns == [*RECORD_KEY, "kafka_ts", *fields]
+
+
 def test_streamed_readings_keep_every_value(spark, odd):
     """Nulls, long texts and times of any year come through the removal of copies unchanged."""
     base = tempfile.mkdtemp(prefix="values-")
